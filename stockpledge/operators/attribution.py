@@ -36,8 +36,9 @@ WINDOW_KEY = KEY3 + ["start_date", "end_date"]
 MEASURES = ["sold", "missed", "occ"]
 
 
-def match_key(level: Column = F.col("sale_level")) -> Column:
+def match_key() -> Column:
     """The commitment's matching key: plant, account group or account by sale level."""
+    level = F.col("sale_level")
     return (
         F.when(level == MAT_PLANT, F.col("plant"))
         .when(level == TRACK_CODE, F.col("account_group"))

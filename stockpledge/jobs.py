@@ -14,9 +14,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import audit, commitments, dimensions, sales, scoring, supply
+from .checkpoints import output_path
+from .operators import audit, commitments, dimensions, history, overlaps, people, quality, sales, scoring, supply
 from .operators.attribution import attribute
 from .plans import commitment_report as report_plan
+from .plans import publish, rollups
 from .policy import DEFAULT_POLICY, Policy
 from .sources import Sources, ingest_source_tables, load_sources
 
@@ -361,3 +363,226 @@ def audit_early_discontinued_job(spark, tables_dir, as_of=None, p: Policy = DEFA
     src, as_of = _ctx(spark, tables_dir, as_of)
     latest = dimensions.latest_snapshot(src.material_snapshots, p)
     return audit.audit_early_discontinued(src.commitments, latest, as_of, p)
+
+
+# ---------------------------------------------------------------- report roll-ups
+
+
+def _report(src: Sources, as_of, p: Policy) -> DataFrame:
+    return report_plan.commitment_report(src, as_of, p)
+
+
+def report_rollup_by_analyst_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    return rollups.report_rollup_by_analyst(_report(src, as_of, p))
+
+
+def seller_scorecard_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    return rollups.seller_scorecard(_report(src, as_of, p))
+
+
+def requestor_scorecard_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    return rollups.requestor_scorecard(_report(src, as_of, p))
+
+
+def plant_commitment_summary_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    return rollups.plant_commitment_summary(_report(src, as_of, p))
+
+
+def commitment_exposure_by_group_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    return rollups.commitment_exposure_by_group(_report(src, as_of, p))
+
+
+def rank_trend_by_month_job(spark, tables_dir, first=None, last=None, p: Policy = DEFAULT_POLICY):
+    """Report re-run at each month end from ``first`` to ``last`` (default: January to November of the as-of year)."""
+    src = load_sources(spark, tables_dir)
+    as_of = resolve_as_of(spark)
+    first = first or _dt.date(as_of.year if as_of.month > 1 else as_of.year - 1, 1, 31)
+    last = last or (as_of.replace(day=1) - _dt.timedelta(days=1))
+    return rollups.rank_trend_by_month(src, rollups.month_ends(first, last), p)
+
+
+# ---------------------------------------------------------------- sales history
+
+
+def monthly_material_sales_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    return sales.monthly_material_sales(load_sources(spark, tables_dir).order_lines, p)
+
+
+def rolling_trailing_demand_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    src = load_sources(spark, tables_dir)
+    return sales.rolling_trailing_demand(sales.monthly_material_sales(src.order_lines, p))
+
+
+def missed_sales_by_reason_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    return sales.missed_sales_by_reason(sales.order_rollup(src.order_lines, as_of, p))
+
+
+def top_missed_materials_job(spark, tables_dir, as_of=None, top: int = 20, p: Policy = DEFAULT_POLICY):
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    missed = sales.missed_sales_by_reason(sales.order_rollup(src.order_lines, as_of, p))
+    return sales.top_missed_materials(missed, top)
+
+
+def approx_distinct_orders_by_material_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    return sales.approx_distinct_orders_by_material(load_sources(spark, tables_dir).order_lines, p)
+
+
+def approx_order_qty_quantiles_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    return sales.approx_order_qty_quantiles(load_sources(spark, tables_dir).order_lines, p)
+
+
+def heavy_hitter_accounts_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    return sales.heavy_hitter_accounts(load_sources(spark, tables_dir).order_lines, p)
+
+
+def overlapping_commitments_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    return overlaps.overlapping_commitments(_routed(src, as_of, p))
+
+
+def forecast_vs_actual_by_month_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    return forecast_vs_actual(_routed(src, as_of, p), sales.order_rollup(src.order_lines, as_of, p), p)
+
+
+def forecast_vs_actual(routed: DataFrame, rollup: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Monthly forecast against sold and missed quantities for each calendar month of each
+    attributed commitment's range (identical rows collapsed, quantities multiplied by their count)."""
+    from .operators.attribution import WINDOW_KEY, attribution_windows, match_key, monthly_window_measures
+
+    cols = ATTRIBUTED_COLUMNS[:-3]
+    collapsed = routed.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
+    collapsed = collapsed.withColumn("match_key", match_key())
+    keyed = collapsed.where(F.col("start_date") <= F.col("end_date"))
+    measures = monthly_window_measures(attribution_windows(keyed), rollup)
+    out = keyed.join(measures, WINDOW_KEY, "inner")
+    out = commitments.monthly_forecast(commitments.parse_forecast_notes(out, p), p)
+    k = F.col("_k").cast("decimal(20,0)")
+    return out.select(
+        *cols, "month", "monthly_forecast",
+        (k * F.col("w_sold")).cast("decimal(38,3)").alias("sold_qty"),
+        (k * F.col("w_missed")).cast("decimal(38,3)").alias("missed_qty"),
+    )
+
+
+# ---------------------------------------------------------------- snapshots and versions
+
+
+def material_status_history_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    return history.material_status_history(load_sources(spark, tables_dir).material_snapshots, p)
+
+
+def price_change_history_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    return history.price_change_history(load_sources(spark, tables_dir).material_snapshots, p)
+
+
+def snapshot_coverage_gaps_job(spark, tables_dir):
+    return history.snapshot_coverage_gaps(load_sources(spark, tables_dir).material_snapshots)
+
+
+def commitment_version_changes_job(spark, tables_dir):
+    return history.commitment_version_changes(load_sources(spark, tables_dir).commitments)
+
+
+def merge_commitment_versions_job(spark, tables_dir, path: str | None = None):
+    """Fold every commitments row into the current-state table at ``path`` and return the table."""
+    src = load_sources(spark, tables_dir)
+    path = path or output_path(spark, "commitment_current")
+    return upsert_commitment_versions(spark, path, src.commitments)
+
+
+def upsert_commitment_versions(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+    """Merge ``batch`` into the current-state table at ``path`` (created if absent).
+
+    The merged state is checkpointed before the table is overwritten, so the
+    write never reads the files it replaces.
+    """
+    from .checkpoints import cut_lineage
+
+    try:
+        current = spark.read.parquet(path)
+    except Exception:
+        current = None
+    merged = cut_lineage(history.merge_commitment_versions(current, batch))
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def duplicate_order_lines_job(spark, tables_dir):
+    return quality.duplicate_order_lines(load_sources(spark, tables_dir).order_lines)
+
+
+def late_order_lines_job(spark, tables_dir, max_lag_days: int = 7):
+    return quality.late_order_lines(load_sources(spark, tables_dir).order_lines, max_lag_days)
+
+
+def orphan_references_job(spark, tables_dir):
+    src = load_sources(spark, tables_dir)
+    c, o = src.commitments, src.order_lines
+    cat, pl, cm, emp = src.material_catalog, src.plants, src.customer_master, src.employees
+    return quality.orphan_references(
+        [
+            ("commitments", c, "material", cat, "material"),
+            ("order_lines", o, "material", cat, "material"),
+            ("commitments", c, "plant", pl, "plant"),
+            ("order_lines", o, "plant", pl, "plant"),
+            ("commitments", c, "account", cm, "account"),
+            ("order_lines", o, "account", cm, "account"),
+            ("commitments", c, "analyst_id", emp, "user_id"),
+        ]
+    )
+
+
+def quarantine_malformed_commitments_job(spark, tables_dir, out_dir: str | None = None,
+                                         p: Policy = DEFAULT_POLICY):
+    """Write the clean and quarantined commitments and return the quarantine table."""
+    from .checkpoints import cut_lineage
+
+    src = load_sources(spark, tables_dir)
+    out_dir = out_dir or output_path(spark, "commitment_intake")
+    tagged = cut_lineage(quality.commitment_issues(src.commitments, p))
+    tagged.where(F.col("issue").isNull()).drop("issue").write.mode("overwrite").parquet(out_dir + "/clean")
+    tagged.where(F.col("issue").isNotNull()).write.mode("overwrite").parquet(out_dir + "/quarantine")
+    return spark.read.parquet(out_dir + "/quarantine")
+
+
+# ---------------------------------------------------------------- organisation
+
+
+def management_chain_job(spark, tables_dir):
+    return people.management_chain(load_sources(spark, tables_dir).employees)
+
+
+def account_seller_conflicts_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    return people.account_seller_conflicts(load_sources(spark, tables_dir).seller_alignment, p)
+
+
+# ---------------------------------------------------------------- publishing
+
+
+def publish_report_views_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Register both report views (evaluated on each read) and summarise them at ``as_of``."""
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    publish.publish_report_views(src, p)
+    return publish.report_view_summary(src, as_of, p)
+
+
+def write_commitment_report_job(spark, tables_dir, as_of=None, path: str | None = None,
+                                p: Policy = DEFAULT_POLICY):
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    return publish.write_commitment_report(src, path or output_path(spark, "commitment_report"), as_of, p)
+
+
+def write_exception_report_job(spark, tables_dir, as_of=None, path: str | None = None,
+                               p: Policy = DEFAULT_POLICY):
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    return publish.write_exception_report(src, path or output_path(spark, "exception_report"), as_of, p)

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .checkpoints import output_path
-from .operators import audit, commitments, dimensions, history, overlaps, people, quality, sales, scoring, supply
+from .operators import (
+    audit, commitments, dimensions, forecasting, history, overlaps, people, quality, risk, sales, scoring, supply,
+)
 from .operators.attribution import attribute
 from .plans import commitment_report as report_plan
 from .plans import publish, rollups
@@ -586,3 +588,22 @@ def write_exception_report_job(spark, tables_dir, as_of=None, path: str | None =
                                p: Policy = DEFAULT_POLICY):
     src, as_of = _ctx(spark, tables_dir, as_of)
     return publish.write_exception_report(src, path or output_path(spark, "exception_report"), as_of, p)
+
+
+# ---------------------------------------------------------------- learned views
+
+
+def demand_forecast_job(spark, tables_dir, as_of=None, horizon: int = 3, p: Policy = DEFAULT_POLICY):
+    """Monthly unrejected demand per material forecast for the ``horizon`` months from ``as_of``."""
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    return forecasting.demand_forecast(sales.monthly_material_sales(src.order_lines, p), as_of, horizon=horizon)
+
+
+def order_qty_anomalies_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    return forecasting.order_qty_anomalies(load_sources(spark, tables_dir).order_lines, p)
+
+
+def zero_sales_risk_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Active commitments of the report scored by their learned chance of ending with zero sales."""
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    return risk.zero_sales_risk(_report(src, as_of, p), as_of)

@@ -13,7 +13,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.commitments import SOLD_TO, TRACK_CODE
+from ..operators.commitments import SOLD_TO, TRACK_CODE, commitment_age
+from ..operators.scoring import performance_rank_expr
 from ..policy import DEFAULT_POLICY, Policy
 from ..sources import Sources
 from .commitment_report import commitment_report
@@ -91,16 +92,35 @@ def month_ends(first: _dt.date, last: _dt.date) -> list[_dt.date]:
 
 
 def rank_trend_by_month(src: Sources, dates: list[_dt.date], p: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Report rows and distinct commitments per performance rank, the report re-run at each date.
+    """Report rows and distinct commitments per performance rank, the report evaluated at each date.
 
-    The evaluations share their scans: the order roll-up of one fiscal
-    lookback is the same sub-plan for every date of a year, and Spark reuses
-    its exchange.
+    Within one calendar year the report's rows, attributed sales and
+    attainment do not depend on the evaluation date (scope and the sales
+    look-back move by year), only ages and ranks do. So the report is built
+    once per year, each row is repeated for that year's dates, and age and
+    rank are recomputed per date before counting.
     """
-    out = None
+    by_year: dict[int, list[_dt.date]] = {}
     for d in dates:
-        counts = commitment_report(src, d, p).groupBy("performance_rank").agg(
+        by_year.setdefault(d.year, []).append(d)
+    out = None
+    for year, days in sorted(by_year.items()):
+        base = commitment_report(src, max(days), p).select(
+            "commitment_id", "status", "start_date", "end_date", "attainment", "sold_qty", "missed_qty"
+        )
+        per_day = base.withColumn(
+            "as_of", F.explode(F.array(*[F.lit(d).cast("date") for d in sorted(days)]))
+        )
+        aged = commitment_age(per_day, F.col("as_of"), p)
+        ranked = aged.withColumn(
+            "performance_rank",
+            performance_rank_expr(
+                F.col("months_active"), F.col("attainment"), F.col("sold_qty"), F.col("missed_qty"),
+                F.col("start_date"), F.col("end_date"), p,
+            ),
+        )
+        counts = ranked.groupBy("as_of", "performance_rank").agg(
             F.count(F.lit(1)).alias("report_rows"), F.count_distinct("commitment_id").alias("commitments")
-        ).select(F.lit(d).cast("date").alias("as_of"), "performance_rank", "report_rows", "commitments")
+        )
         out = counts if out is None else out.unionByName(counts)
     return out

@@ -187,7 +187,7 @@ def window_measures(windows: DataFrame, rollup: DataFrame) -> DataFrame:
     )
 
 
-def attribute(rows: DataFrame, rollup: DataFrame) -> DataFrame:
+def attribute(rows: DataFrame, rollup: DataFrame, windows: DataFrame | None = None) -> DataFrame:
     """Collapse identical ``rows`` and attach their attributed sales.
 
     ``rows`` carries ``sale_level``, ``material``, ``plant``, ``account_group``,
@@ -195,12 +195,18 @@ def attribute(rows: DataFrame, rollup: DataFrame) -> DataFrame:
     collapse into one; with ``k`` their count, both quantities are multiplied
     by ``k`` (each copy received the sales) while the order count is not.
     Output: the columns of ``rows`` plus ``sold_qty``, ``order_count`` and ``missed_qty``.
+
+    ``windows`` may give the attribution windows from a lighter plan than
+    ``rows`` (any superset of the rows' windows works); by default they are
+    derived from ``rows``.
     """
     cols = rows.columns
     collapsed = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k")).withColumn(
         "match_key", match_key()
     )
-    measures = window_measures(attribution_windows(collapsed), rollup)
+    if windows is None:
+        windows = attribution_windows(collapsed)
+    measures = window_measures(windows, rollup)
     out = collapsed.join(measures, WINDOW_KEY, "left")
     k = F.col("_k").cast("decimal(20,0)")
     return out.select(

@@ -19,8 +19,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.attribution import attribute
-from ..operators.commitments import as_date, mask_account, prepared_commitments, sale_level
+from ..operators.attribution import attribute, attribution_windows, match_key
+from ..operators.commitments import (
+    as_date,
+    mask_account,
+    parse_validity_dates,
+    prepared_commitments,
+    route_commitments,
+    sale_level,
+    scope_commitments,
+)
 from ..operators.dimensions import (
     customer_dimension,
     enrich_customer,
@@ -106,7 +114,15 @@ def enriched_commitments(src: Sources, as_of, p: Policy = DEFAULT_POLICY) -> Dat
 def commitment_report(src: Sources, as_of, p: Policy = DEFAULT_POLICY) -> DataFrame:
     """The 62-column commitment report for ``as_of`` (a date, ISO text or date Column)."""
     enriched = enriched_commitments(src, as_of, p)
-    attributed = attribute(enriched, order_rollup(src.order_lines, as_of, p))
+    # Windows come from the routing alone (scope, masked account, customer
+    # group), a much smaller plan than the enriched rows, which are then
+    # referenced once.
+    routed = route_commitments(
+        scope_commitments(parse_validity_dates(src.commitments), as_of, p),
+        customer_dimension(src.customer_accounts, p), p,
+    )
+    windows = attribution_windows(routed.withColumn("match_key", match_key()))
+    attributed = attribute(enriched, order_rollup(src.order_lines, as_of, p), windows)
     latest = latest_snapshot(src.material_snapshots, p)
     kept = drop_early_discontinued(attributed, latest, p)
     df = enrich_item(kept, src.material_catalog)

@@ -22,6 +22,12 @@ JOBS = {
     "customer_dimension": lambda s, t: jobs.customer_dimension_job(s, t),
     "stocking_status": lambda s, t: jobs.stocking_status_job(s, t),
     "late_order_lines": lambda s, t: jobs.late_order_lines_job(s, t, 7),
+    "parse_validity_dates": lambda s, t: jobs.parse_validity_dates_job(s, t),
+    "scope_commitments": lambda s, t: jobs.scope_commitments_job(s, t, AS_OF),
+    "route_commitments": lambda s, t: jobs.route_commitments_job(s, t, AS_OF),
+    "attribute_sales": lambda s, t: jobs.attribute_sales_job(s, t, AS_OF),
+    "latest_snapshot": lambda s, t: jobs.latest_snapshot_job(s, t),
+    "material_supply_position": lambda s, t: jobs.material_supply_position_job(s, t, AS_OF),
 }
 
 

@@ -54,6 +54,7 @@ def ingest_source_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_validity_dates_job(spark, tables_dir):
+    """Start and end dates of every commitment read strictly from yyyyMMdd text, with the start year."""
     src = load_sources(spark, tables_dir)
     return commitments.parse_validity_dates(src.commitments).select(
         "commitment_id", "date_from", "date_to", "start_date", "end_date", "start_year"
@@ -61,6 +62,7 @@ def parse_validity_dates_job(spark, tables_dir):
 
 
 def scope_commitments_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Commitments the report judges: report reasons, domestic plants, recent start years, well-formed notes."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return commitments.scope_commitments(commitments.parse_validity_dates(src.commitments), as_of, p)
 
@@ -71,6 +73,7 @@ def _notes(src: Sources, p: Policy) -> DataFrame:
 
 
 def parse_forecast_notes_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Forecast quantity, frequency and requestor split from every well-formed note."""
     src = load_sources(spark, tables_dir)
     return _notes(src, p).select(
         "commitment_id", "note", "forecast_qty", "forecast_frequency", "requestor_id"
@@ -78,6 +81,7 @@ def parse_forecast_notes_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
 
 
 def monthly_forecast_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Each note's forecast turned into a monthly quantity through its frequency's horizon."""
     src = load_sources(spark, tables_dir)
     return commitments.monthly_forecast(_notes(src, p), p).select(
         "commitment_id", "forecast_qty", "forecast_frequency", "horizon_months", "monthly_forecast"
@@ -85,6 +89,7 @@ def monthly_forecast_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
 
 
 def commitment_age_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Months each commitment has been active and has remaining at the evaluation date."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     dated = commitments.parse_validity_dates(src.commitments)
     return commitments.commitment_age(dated, as_of, p).select(
@@ -93,6 +98,7 @@ def commitment_age_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY
 
 
 def expected_sales_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Sales each commitment's forecast expects over its whole life and up to the evaluation date."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     rows = commitments.parse_validity_dates(_notes(src, p))
     rows = commitments.commitment_age(commitments.monthly_forecast(rows, p), as_of, p)
@@ -102,6 +108,7 @@ def expected_sales_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY
 
 
 def mask_account_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Commitment accounts with plant-level reasons blanked."""
     src = load_sources(spark, tables_dir)
     return commitments.mask_account(src.commitments, p).select("commitment_id", "reason_code", "account")
 
@@ -117,11 +124,13 @@ def _routed(src: Sources, as_of, p: Policy) -> DataFrame:
 
 
 def route_commitments_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """In-scope commitments routed to the sales they are judged by: plant, account group or account."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return _routed(src, as_of, p)
 
 
 def drop_early_discontinued_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """In-scope commitments left after removing unknown or early-discontinued materials."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     latest = dimensions.latest_snapshot(src.material_snapshots, p)
     return scoring.drop_early_discontinued(_scoped(src, as_of, p), latest, p)
@@ -131,18 +140,22 @@ def drop_early_discontinued_job(spark, tables_dir, as_of=None, p: Policy = DEFAU
 
 
 def customer_dimension_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Customer lookup of the domestic customer org."""
     return dimensions.customer_dimension(load_sources(spark, tables_dir).customer_accounts, p)
 
 
 def seller_dimension_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Distinct sellers aligned to accounts in account-management segments."""
     return dimensions.seller_dimension(load_sources(spark, tables_dir).seller_alignment, p)
 
 
 def latest_snapshot_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Material attributes of the newest snapshot week for the domestic sales org, with unit price."""
     return dimensions.latest_snapshot(load_sources(spark, tables_dir).material_snapshots, p)
 
 
 def unit_price_job(spark, tables_dir):
+    """Price per single unit of every material snapshot row."""
     snaps = load_sources(spark, tables_dir).material_snapshots
     return dimensions.unit_price(snaps).select(
         "material", "snapshot_week", "sales_org", "price", "price_unit", "unit_price"
@@ -150,6 +163,7 @@ def unit_price_job(spark, tables_dir):
 
 
 def enrich_people_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Requestor, its management and analyst attached to in-scope commitments."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     rows = commitments.parse_forecast_notes(_scoped(src, as_of, p), p)
     return dimensions.enrich_people(rows, src.employees).select(
@@ -160,6 +174,7 @@ def enrich_people_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY)
 
 
 def enrich_plant_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Plant type and province attached to in-scope commitments."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return dimensions.enrich_plant(_scoped(src, as_of, p), src.plants).select(
         "commitment_id", "plant", "plant_type", "province"
@@ -167,6 +182,7 @@ def enrich_plant_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
 
 
 def enrich_customer_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Customer name and account group attached through the masked account."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     rows = commitments.mask_account(_scoped(src, as_of, p), p)
     cust = dimensions.customer_dimension(src.customer_accounts, p)
@@ -176,6 +192,7 @@ def enrich_customer_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLIC
 
 
 def enrich_seller_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Aligned seller and manager attached through the masked account."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     rows = commitments.mask_account(_scoped(src, as_of, p), p)
     sellers = dimensions.seller_dimension(src.seller_alignment, p)
@@ -185,6 +202,7 @@ def enrich_seller_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY)
 
 
 def enrich_item_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Item descriptions, purchase group and stocking codes attached to in-scope commitments."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return dimensions.enrich_item(_scoped(src, as_of, p), src.material_catalog).select(
         "commitment_id", "material", *dimensions.ITEM_FIELDS
@@ -195,6 +213,7 @@ def enrich_item_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
 
 
 def plant_availability_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Stock available to promise at each in-scope commitment's own plant."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return supply.plant_availability(_scoped(src, as_of, p), src.stock_positions).select(
         "commitment_id", "material", "plant", "plant_available"
@@ -202,15 +221,18 @@ def plant_availability_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_PO
 
 
 def network_availability_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Stock available to promise per material over domestic plants."""
     return supply.network_availability(load_sources(spark, tables_dir).stock_positions, p)
 
 
 def trailing_demand_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Unrejected quantity and distinct orders per material over the trailing twelve months."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return supply.trailing_demand(src.order_lines, as_of, p)
 
 
 def supply_position_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Network stock and trailing demand of each in-scope commitment's material."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     rows = supply.supply_position(
         _scoped(src, as_of, p),
@@ -221,21 +243,25 @@ def supply_position_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLIC
 
 
 def months_of_supply_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Months the network stock of each material lasts at its trailing demand."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return supply.months_of_supply(src.stock_positions, src.order_lines, as_of, p)
 
 
 def excess_flag_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Materials flagged excess (stock and no trailing demand) or healthy."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return supply.excess_flag(src.stock_positions, src.order_lines, as_of, p)
 
 
 def material_supply_position_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Per material: stock, trailing demand, months of supply and excess flag."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return supply.material_supply_position(src.stock_positions, src.order_lines, as_of, p)
 
 
 def excess_stock_value_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Value of network stock of excess materials at the newest unit price."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     position = supply.material_supply_position(src.stock_positions, src.order_lines, as_of, p)
     return supply.excess_stock_value(position, dimensions.latest_snapshot(src.material_snapshots, p))
@@ -245,10 +271,12 @@ def excess_stock_value_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_PO
 
 
 def eligible_sales_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Order lines that count as sales."""
     return sales.eligible_sales(load_sources(spark, tables_dir).order_lines, p)
 
 
 def order_rollup_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Sales quantities rolled up per material, plant, group, account, date, order and reject reason."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return sales.order_rollup(src.order_lines, as_of, p)
 
@@ -267,21 +295,25 @@ def _attributed(src: Sources, as_of, p: Policy, level: str | None = None) -> Dat
 
 
 def attribute_sales_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Sold, missed and order counts attributed to every routed commitment by its sale level."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return _attributed(src, as_of, p)
 
 
 def attribute_by_plant_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Attributed sales of plant-level commitments."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return _attributed(src, as_of, p, commitments.MAT_PLANT)
 
 
 def attribute_by_group_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Attributed sales of account-group commitments."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return _attributed(src, as_of, p, commitments.TRACK_CODE)
 
 
 def attribute_by_account_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Attributed sales of sold-to account commitments."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return _attributed(src, as_of, p, commitments.SOLD_TO)
 
@@ -292,6 +324,7 @@ def _with_note_measures(df: DataFrame, as_of, p: Policy) -> DataFrame:
 
 
 def value_commitments_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Committed stock, cost of goods sold and covered cost of each attributed commitment."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     latest = dimensions.latest_snapshot(src.material_snapshots, p)
     return scoring.value_commitments(_attributed(src, as_of, p), latest).select(
@@ -300,6 +333,7 @@ def value_commitments_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POL
 
 
 def attainment_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Share of each attributed commitment's whole-life forecast sold or missed."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     rows = _with_note_measures(_attributed(src, as_of, p), as_of, p)
     return rows.select(
@@ -310,6 +344,7 @@ def attainment_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
 
 
 def performance_rank_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Performance rank of each attributed commitment against its pro-rata bar."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     rows = _with_note_measures(_attributed(src, as_of, p), as_of, p).withColumn(
         "attainment",
@@ -326,10 +361,12 @@ def performance_rank_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLI
 
 
 def stocking_status_job(spark, tables_dir):
+    """Stocking status label of every catalog item."""
     return scoring.stocking_status(load_sources(spark, tables_dir).material_catalog)
 
 
 def block_status_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Catalog items blocked for sale by purchase group."""
     return scoring.block_status(load_sources(spark, tables_dir).material_catalog, p)
 
 
@@ -337,6 +374,7 @@ def block_status_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
 
 
 def commitment_report_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """The 62-column commitment report at the evaluation date."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return report_plan.commitment_report(src, as_of, p)
 
@@ -347,21 +385,25 @@ def _exception_report(src: Sources, as_of, p: Policy) -> DataFrame:
 
 
 def exception_report_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Commitments that cannot be judged fairly, one row per error."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return _exception_report(src, as_of, p)
 
 
 def audit_missing_account_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Account-level commitments without an account."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return audit.audit_missing_account(src.commitments, as_of, p)
 
 
 def audit_invalid_account_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Account-level commitments whose account is unknown or nameless in the customer master."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return audit.audit_invalid_account(src.commitments, src.customer_master, as_of, p)
 
 
 def audit_early_discontinued_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Commitments whose material was discontinued within 28 days of their start."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     latest = dimensions.latest_snapshot(src.material_snapshots, p)
     return audit.audit_early_discontinued(src.commitments, latest, as_of, p)
@@ -375,26 +417,31 @@ def _report(src: Sources, as_of, p: Policy) -> DataFrame:
 
 
 def report_rollup_by_analyst_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Commitment report rolled up by analyst and performance rank."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return rollups.report_rollup_by_analyst(_report(src, as_of, p))
 
 
 def seller_scorecard_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Per seller: account-level commitments, their value and how many sell poorly."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return rollups.seller_scorecard(_report(src, as_of, p))
 
 
 def requestor_scorecard_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Per requestor: commitments, forecast to date, sold and missed, and whether they left."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return rollups.requestor_scorecard(_report(src, as_of, p))
 
 
 def plant_commitment_summary_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Committed stock value and covered cost per province and plant."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return rollups.plant_commitment_summary(_report(src, as_of, p))
 
 
 def commitment_exposure_by_group_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Committed, covered and uncovered value per national account group."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return rollups.commitment_exposure_by_group(_report(src, as_of, p))
 
@@ -412,43 +459,52 @@ def rank_trend_by_month_job(spark, tables_dir, first=None, last=None, p: Policy
 
 
 def monthly_material_sales_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Unrejected sales per material and month over all history."""
     return sales.monthly_material_sales(load_sources(spark, tables_dir).order_lines, p)
 
 
 def rolling_trailing_demand_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Per material and month with sales, the quantity of that month and the eleven before."""
     src = load_sources(spark, tables_dir)
     return sales.rolling_trailing_demand(sales.monthly_material_sales(src.order_lines, p))
 
 
 def missed_sales_by_reason_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Missed quantity and orders per material and reject reason."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return sales.missed_sales_by_reason(sales.order_rollup(src.order_lines, as_of, p))
 
 
 def top_missed_materials_job(spark, tables_dir, as_of=None, top: int = 20, p: Policy = DEFAULT_POLICY):
+    """The materials with the most missed quantity, ties kept."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     missed = sales.missed_sales_by_reason(sales.order_rollup(src.order_lines, as_of, p))
     return sales.top_missed_materials(missed, top)
 
 
 def approx_distinct_orders_by_material_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Estimated distinct orders per material for dashboards."""
     return sales.approx_distinct_orders_by_material(load_sources(spark, tables_dir).order_lines, p)
 
 
 def approx_order_qty_quantiles_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Approximate median and 90th percentile of line quantity per material."""
     return sales.approx_order_qty_quantiles(load_sources(spark, tables_dir).order_lines, p)
 
 
 def heavy_hitter_accounts_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Accounts placing at least one percent of unrejected sales lines."""
     return sales.heavy_hitter_accounts(load_sources(spark, tables_dir).order_lines, p)
 
 
 def overlapping_commitments_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Pairs of commitments on the same material and key whose date ranges overlap."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return overlaps.overlapping_commitments(_routed(src, as_of, p))
 
 
 def forecast_vs_actual_by_month_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Monthly forecast against sold and missed quantities for every month of each commitment."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return forecast_vs_actual(_routed(src, as_of, p), sales.order_rollup(src.order_lines, as_of, p), p)
 
@@ -477,18 +533,22 @@ def forecast_vs_actual(routed: DataFrame, rollup: DataFrame, p: Policy = DEFAULT
 
 
 def material_status_history_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Periods of unchanged sales status per material from the weekly snapshots."""
     return history.material_status_history(load_sources(spark, tables_dir).material_snapshots, p)
 
 
 def price_change_history_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Week-to-week unit price changes per material."""
     return history.price_change_history(load_sources(spark, tables_dir).material_snapshots, p)
 
 
 def snapshot_coverage_gaps_job(spark, tables_dir):
+    """Materials present in the previous snapshot week but missing from the newest."""
     return history.snapshot_coverage_gaps(load_sources(spark, tables_dir).material_snapshots)
 
 
 def commitment_version_changes_job(spark, tables_dir):
+    """What changed between consecutive recorded versions of each commitment."""
     return history.commitment_version_changes(load_sources(spark, tables_dir).commitments)
 
 
@@ -520,14 +580,17 @@ def upsert_commitment_versions(spark: SparkSession, path: str, batch: DataFrame)
 
 
 def duplicate_order_lines_job(spark, tables_dir):
+    """Order lines loaded more than once as exact copies."""
     return quality.duplicate_order_lines(load_sources(spark, tables_dir).order_lines)
 
 
 def late_order_lines_job(spark, tables_dir, max_lag_days: int = 7):
+    """Order lines loaded more than ``max_lag_days`` after their order date."""
     return quality.late_order_lines(load_sources(spark, tables_dir).order_lines, max_lag_days)
 
 
 def orphan_references_job(spark, tables_dir):
+    """Reference values (material, plant, account, analyst) that match no row of their lookup."""
     src = load_sources(spark, tables_dir)
     c, o = src.commitments, src.order_lines
     cat, pl, cm, emp = src.material_catalog, src.plants, src.customer_master, src.employees
@@ -561,10 +624,12 @@ def quarantine_malformed_commitments_job(spark, tables_dir, out_dir: str | None
 
 
 def management_chain_job(spark, tables_dir):
+    """Top of each employee's management chain and the steps to it."""
     return people.management_chain(load_sources(spark, tables_dir).employees)
 
 
 def account_seller_conflicts_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Accounts aligned to more than one seller."""
     return people.account_seller_conflicts(load_sources(spark, tables_dir).seller_alignment, p)
 
 
@@ -580,12 +645,14 @@ def publish_report_views_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_
 
 def write_commitment_report_job(spark, tables_dir, as_of=None, path: str | None = None,
                                 p: Policy = DEFAULT_POLICY):
+    """Materialise the report for one date into a date-partitioned table; returns the partition's counts."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return publish.write_commitment_report(src, path or output_path(spark, "commitment_report"), as_of, p)
 
 
 def write_exception_report_job(spark, tables_dir, as_of=None, path: str | None = None,
                                p: Policy = DEFAULT_POLICY):
+    """Materialise the exception report for one date; returns the partition's counts per error."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     return publish.write_exception_report(src, path or output_path(spark, "exception_report"), as_of, p)
 
@@ -600,6 +667,7 @@ def demand_forecast_job(spark, tables_dir, as_of=None, horizon: int = 3, p: Poli
 
 
 def order_qty_anomalies_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Order lines whose quantity is unusual for their material and account."""
     return forecasting.order_qty_anomalies(load_sources(spark, tables_dir).order_lines, p)
 
 

@@ -30,3 +30,19 @@ def test_report_at_other_dates(spark):
         got = jobs.commitment_report_job(spark, tables, as_of)
         expected = duck_connection(tables).execute(sqltext.load("commitment_report", as_of)).fetchall()
         assert_same_bag(got.collect(), expected, got.columns)
+
+
+def test_reports_do_not_depend_on_session_time_zone(spark):
+    tables = data_dir("sf0.001")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        west = [jobs.commitment_report_job(spark, tables, AS_OF).collect(),
+                jobs.late_order_lines_job(spark, tables).select("order_id", "lag_days").collect()]
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        east = [jobs.commitment_report_job(spark, tables, AS_OF).collect(),
+                jobs.late_order_lines_job(spark, tables).select("order_id", "lag_days").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for a, b in zip(west, east):
+        assert_same_bag(a, b)

@@ -12,7 +12,7 @@ its key, which on a hot material is commitments x lines in one task. Instead:
 2. Sales are reduced to one row per key and day, with running totals per key
    in date order. A window's sums are then two look-ups: the running total at
    its end minus the running total on the day before its start. The look-up is
-   a window function over the day rows plus the probe dates of the windows,
+   a window function over the day rows plus two probe rows per window,
    partitioned by key; a key holds at most one row per day with sales plus two
    per distinct window, however many order lines it has.
 3. Distinct orders: each (order, day) occurrence counts once; an order seen on
@@ -143,47 +143,63 @@ def _lookup(cum: DataFrame, probe_date: Column, prefix: str) -> tuple[DataFrame,
 
 
 def window_measures(windows: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Exact sold, missed and distinct-order measures per window (see the module docstring)."""
+    """Exact sold, missed and distinct-order measures per window (see the module docstring).
+
+    Every window contributes two signed probe rows (its end, +1, and the day
+    before its start, -1) to the running-total window function; each repeat
+    occurrence inside a window contributes -1 order. One aggregation over the
+    signed rows gives the measures, so the look-ups need no joins.
+    """
     keys = windows.select(*KEY3).distinct()
     sales = sales_by_level(rollup).join(keys, KEY3, "left_semi")
     occ = _occurrences(sales)
     daily = daily_totals(occ)
 
-    before_start = F.date_sub(F.col("start_date"), 1)
-    probes = (
-        windows.select(*KEY3, F.col("end_date").alias("_d"))
-        .unionByName(windows.select(*KEY3, before_start.alias("_d")))
-        .distinct()
+    none_date = F.lit(None).cast("date")
+    data = daily.select(
+        *KEY3, F.col("order_date").alias("_d"), F.lit(0).alias("_kind"), *MEASURES,
+        none_date.alias("start_date"), none_date.alias("end_date"), F.lit(None).cast("int").alias("_sign"),
+    )
+    null_measures = [
+        F.lit(None).cast(t).alias(m) for m, t in zip(MEASURES, ["decimal(28,3)", "decimal(28,3)", "bigint"])
+    ]
+    probes = windows.select(
+        *KEY3, F.col("end_date").alias("_d"), F.lit(1).alias("_kind"), *null_measures,
+        "start_date", "end_date", F.lit(1).alias("_sign"),
+    ).unionByName(windows.select(
+        *KEY3, F.date_sub(F.col("start_date"), 1).alias("_d"), F.lit(1).alias("_kind"), *null_measures,
+        "start_date", "end_date", F.lit(-1).alias("_sign"),
+    ))
+    w = (
+        Window.partitionBy(*KEY3)
+        .orderBy("_d", "_kind")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    looked_up = data.unionByName(probes).select(
+        *WINDOW_KEY, "_kind", "_sign",
+        *[F.coalesce(F.sum(m).over(w), F.lit(0)).alias("c_" + m) for m in MEASURES],
+    ).where(F.col("_kind") == 1).select(
+        *WINDOW_KEY, *[(F.col("c_" + m) * F.col("_sign")).alias(m) for m in MEASURES]
     )
-    cum = running_totals_at(daily, probes)
-
-    end_t, end_cond = _lookup(cum, F.col("end_date"), "e_")
-    start_t, start_cond = _lookup(cum, before_start, "s_")
-    out = windows.join(end_t, end_cond, "left").join(start_t, start_cond, "left")
 
     rep = repeat_occurrences(occ).select(
         *[F.col(k).alias("r_" + k) for k in KEY3], "order_date", "prev_date"
     )
-    repeats = (
-        windows.join(
-            rep,
-            [F.col(k) == F.col("r_" + k) for k in KEY3]
-            + [F.col("prev_date") >= F.col("start_date"), F.col("order_date") <= F.col("end_date")],
-            "inner",
-        )
-        .groupBy(*WINDOW_KEY)
-        .agg(F.count(F.lit(1)).alias("_repeats"))
-    )
-    out = out.join(repeats, WINDOW_KEY, "left")
-
-    def diff(m):
-        return F.coalesce(F.col("e_" + m), F.lit(0)) - F.coalesce(F.col("s_" + m), F.lit(0))
-
-    return out.select(
+    repeats = windows.join(
+        rep,
+        [F.col(k) == F.col("r_" + k) for k in KEY3]
+        + [F.col("prev_date") >= F.col("start_date"), F.col("order_date") <= F.col("end_date")],
+        "inner",
+    ).select(
         *WINDOW_KEY,
-        diff("sold").cast(Q38).alias("w_sold"),
-        diff("missed").cast(Q38).alias("w_missed"),
-        (diff("occ") - F.coalesce(F.col("_repeats"), F.lit(0))).cast("bigint").alias("w_orders"),
+        F.lit(0).cast("decimal(38,3)").alias("sold"), F.lit(0).cast("decimal(38,3)").alias("missed"),
+        F.lit(-1).cast("bigint").alias("occ"),
+    )
+    signed = looked_up.unionByName(repeats)
+    return signed.groupBy(*WINDOW_KEY).agg(
+        F.sum("sold").cast(Q38).alias("w_sold"),
+        F.sum("missed").cast(Q38).alias("w_missed"),
+        F.sum("occ").cast("bigint").alias("w_orders"),
     )
 
 

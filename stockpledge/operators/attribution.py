@@ -97,31 +97,6 @@ def daily_totals(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def running_totals_at(daily: DataFrame, probes: DataFrame) -> DataFrame:
-    """Running totals of ``daily`` (per key, all days up to and including ``_d``) at each probe.
-
-    ``probes`` has KEY3 and ``_d``. Probe rows sort after the day rows of the
-    same date, so a probe sees that day's totals.
-    """
-    data = daily.select(
-        *KEY3, F.col("order_date").alias("_d"), F.lit(0).alias("_kind"), *MEASURES
-    )
-    probe_rows = probes.select(
-        *KEY3, "_d", F.lit(1).alias("_kind"),
-        *[F.lit(None).cast(t).alias(m) for m, t in zip(MEASURES, ["decimal(28,3)", "decimal(28,3)", "bigint"])],
-    )
-    w = (
-        Window.partitionBy(*KEY3)
-        .orderBy("_d", "_kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    both = data.unionByName(probe_rows)
-    return both.select(
-        *KEY3, "_d", "_kind",
-        *[F.coalesce(F.sum(m).over(w), F.lit(0)).alias("c_" + m) for m in MEASURES],
-    ).where(F.col("_kind") == 1).drop("_kind")
-
-
 def repeat_occurrences(occurrences: DataFrame) -> DataFrame:
     """Occurrences of an order on a later day than another occurrence of it, with that previous day."""
     w = Window.partitionBy(*KEY3, "order_id").orderBy("order_date")
@@ -132,16 +107,6 @@ def repeat_occurrences(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _lookup(cum: DataFrame, probe_date: Column, prefix: str) -> tuple[DataFrame, list[Column]]:
-    renamed = cum.select(
-        *[F.col(k).alias(prefix + k) for k in KEY3],
-        F.col("_d").alias(prefix + "_d"),
-        *[F.col("c_" + m).alias(prefix + m) for m in MEASURES],
-    )
-    cond = [F.col(k) == F.col(prefix + k) for k in KEY3] + [probe_date == F.col(prefix + "_d")]
-    return renamed, cond
-
-
 def window_measures(windows: DataFrame, rollup: DataFrame) -> DataFrame:
     """Exact sold, missed and distinct-order measures per window (see the module docstring).
 
@@ -233,59 +198,81 @@ def attribute(rows: DataFrame, rollup: DataFrame, windows: DataFrame | None = No
     )
 
 
+def _running_sums(daily: DataFrame, probes: DataFrame, extra: list[str]) -> DataFrame:
+    """Signed running totals at probe rows.
+
+    ``probes`` has KEY3, ``_d``, ``_sign`` and the ``extra`` columns. Each probe
+    gets ``_sign`` times the key's totals of all days up to and including ``_d``.
+    """
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in probes.schema.fields if f.name in extra]
+    data = daily.select(
+        *KEY3, F.col("order_date").alias("_d"), F.lit(0).alias("_kind"), "sold", "missed",
+        F.lit(None).cast("int").alias("_sign"), *nulls,
+    )
+    marked = probes.select(
+        *KEY3, "_d", F.lit(1).alias("_kind"),
+        F.lit(None).cast("decimal(28,3)").alias("sold"), F.lit(None).cast("decimal(28,3)").alias("missed"),
+        "_sign", *extra,
+    )
+    w = (
+        Window.partitionBy(*KEY3)
+        .orderBy("_d", "_kind")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return data.unionByName(marked).select(
+        *KEY3, *extra, "_kind", "_sign",
+        *[F.coalesce(F.sum(m).over(w), F.lit(0)).alias("c_" + m) for m in ["sold", "missed"]],
+    ).where(F.col("_kind") == 1).select(
+        *KEY3, *extra, *[(F.col("c_" + m) * F.col("_sign")).alias(m) for m in ["sold", "missed"]]
+    )
+
+
 def monthly_window_measures(windows: DataFrame, rollup: DataFrame) -> DataFrame:
     """Sold and missed per window and calendar month of its range (0 for months without sales).
 
     Inner months of a window take the month's total for the key; the first and
-    last (partial) months are running-total look-ups at their sub-range ends.
+    last (partial) months come from signed running-total probes at their
+    sub-range ends, aggregated per window and month.
     """
     keys = windows.select(*KEY3).distinct()
     sales = sales_by_level(rollup).join(keys, KEY3, "left_semi")
     daily = daily_totals(_occurrences(sales))
-    monthly = daily.groupBy(*KEY3, F.trunc("order_date", "month").alias("_m")).agg(
+    monthly = daily.groupBy(*KEY3, F.trunc("order_date", "month").alias("month")).agg(
         F.sum("sold").alias("m_sold"), F.sum("missed").alias("m_missed")
     )
 
     first_m = F.trunc("start_date", "month")
     last_m = F.trunc("end_date", "month")
+    single = first_m == last_m
     first_hi = F.least(F.col("end_date"), F.last_day(F.col("start_date")))
-    last_lo_minus1 = F.date_sub(last_m, 1)
-    before_start = F.date_sub(F.col("start_date"), 1)
-    probe_dates = [before_start, first_hi, last_lo_minus1, F.col("end_date")]
+    probe_specs = [
+        (F.date_sub(F.col("start_date"), 1), -1, first_m, F.lit(True)),
+        (first_hi, 1, first_m, F.lit(True)),
+        (F.date_sub(last_m, 1), -1, last_m, ~single),
+        (F.col("end_date"), 1, last_m, ~single),
+    ]
     probes = None
-    for d in probe_dates:
-        part = windows.select(*KEY3, d.alias("_d"))
+    for d, sign, month, keep in probe_specs:
+        part = windows.where(keep).select(
+            *KEY3, d.alias("_d"), F.lit(sign).alias("_sign"), "start_date", "end_date", month.alias("month")
+        )
         probes = part if probes is None else probes.unionByName(part)
-    cum = running_totals_at(daily, probes.distinct())
+    edges = _running_sums(daily, probes, ["start_date", "end_date", "month"]).groupBy(
+        *WINDOW_KEY, "month"
+    ).agg(F.sum("sold").alias("w_sold"), F.sum("missed").alias("w_missed"))
 
-    looked = windows
-    for name, d in zip(["a_", "b_", "c_", "d_"], probe_dates):
-        t, cond = _lookup(cum, d, name)
-        looked = looked.join(t, cond, "left").drop(*[name + k for k in KEY3], name + "_d", name + "occ")
-
-    def z(c):
-        return F.coalesce(F.col(c), F.lit(0))
-
-    looked = looked.select(
+    inner = windows.where(F.months_between(last_m, first_m) >= 2).select(
         *WINDOW_KEY,
-        (z("b_sold") - z("a_sold")).alias("first_sold"),
-        (z("b_missed") - z("a_missed")).alias("first_missed"),
-        (z("d_sold") - z("c_sold")).alias("last_sold"),
-        (z("d_missed") - z("c_missed")).alias("last_missed"),
-    )
-    months = looked.withColumn(
-        "month", F.explode(F.sequence(first_m, last_m, F.expr("INTERVAL 1 MONTH")))
-    )
-    mt = monthly.select(*[F.col(k).alias("m_" + k) for k in KEY3], "_m", "m_sold", "m_missed")
-    months = months.join(
-        mt, [F.col(k) == F.col("m_" + k) for k in KEY3] + [F.col("month") == F.col("_m")], "left"
+        F.explode(
+            F.sequence(F.add_months(first_m, 1), F.add_months(last_m, -1), F.expr("INTERVAL 1 MONTH"))
+        ).alias("month"),
     )
-    is_first = F.col("month") == first_m
-    is_last = F.col("month") == last_m
-    sold = F.when(is_first, F.col("first_sold")).when(is_last, F.col("last_sold")).otherwise(z("m_sold"))
-    missed = (
-        F.when(is_first, F.col("first_missed")).when(is_last, F.col("last_missed")).otherwise(z("m_missed"))
+    inner = inner.join(monthly, KEY3 + ["month"], "left").select(
+        *WINDOW_KEY, "month",
+        F.coalesce(F.col("m_sold"), F.lit(0)).alias("w_sold"),
+        F.coalesce(F.col("m_missed"), F.lit(0)).alias("w_missed"),
     )
-    return months.select(
-        *WINDOW_KEY, "month", sold.cast(Q38).alias("w_sold"), missed.cast(Q38).alias("w_missed")
+    return edges.unionByName(inner).select(
+        *WINDOW_KEY, "month", F.col("w_sold").cast(Q38).alias("w_sold"),
+        F.col("w_missed").cast(Q38).alias("w_missed"),
     )

@@ -27,8 +27,3 @@ def exact_ratio(a: Column, b: Column, int_digits: int = 20, scale: int = 3) -> C
     """
     dt = f"decimal({int_digits + scale},{scale})"
     return F.try_divide(a.cast(dt), F.when(b != 0, b.cast(dt)))
-
-
-def round_exact(x: Column, places: int, result_type: str) -> Column:
-    """Round half away from zero and cast to ``result_type``."""
-    return F.round(x, places).cast(result_type)

@@ -5,7 +5,6 @@ with a forecast of 120 a year: 10 a month, 120 over its life, 60 to date and a
 pro-rata bar of 0.5.
 """
 
-import datetime as dt
 from decimal import Decimal
 
 import pytest

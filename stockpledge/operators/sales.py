@@ -45,6 +45,36 @@ def order_rollup(order_lines: DataFrame, as_of, p: Policy = DEFAULT_POLICY) -> D
     return lines.groupBy(*ROLLUP_KEYS).agg(F.sum("qty").cast(Q38).alias("qty"))
 
 
+def report_sales(order_lines: DataFrame, as_of, p: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
+    """(trailing demand per material, order roll-up) from a single scan of the order lines.
+
+    Eligible lines that either count towards trailing demand or belong in the
+    roll-up are reduced once to the roll-up grain plus two membership flags;
+    both results are aggregates of that one shuffled intermediate, which Spark
+    computes once and reuses, so the largest table is read once per report.
+    """
+    from .commitments import as_date
+
+    since = F.add_months(as_date(as_of), -p.trailing_months)
+    trailing = F.col("reject_reason").isNull() & (F.col("order_date") >= since)
+    rolled = (F.col("fiscal_year") >= as_of_year(as_of) - p.lookback_years) & (
+        F.col("reject_reason").isNull() | F.col("reject_reason").isin(list(p.missed_reasons))
+    )
+    base = (
+        eligible_sales(order_lines, p)
+        .where(trailing | rolled)
+        .groupBy(*ROLLUP_KEYS, F.coalesce(trailing, F.lit(False)).alias("_in_trailing"),
+                 F.coalesce(rolled, F.lit(False)).alias("_in_rollup"))
+        .agg(F.sum("qty").alias("qty"))
+    )
+    demand = base.where(F.col("_in_trailing")).groupBy("material").agg(
+        F.sum("qty").cast(Q38).alias("trailing_qty"),
+        F.count_distinct("order_id").alias("trailing_orders"),
+    )
+    rollup = base.where(F.col("_in_rollup")).groupBy(*ROLLUP_KEYS).agg(F.sum("qty").cast(Q38).alias("qty"))
+    return demand, rollup
+
+
 def unrejected_sales(order_lines: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFrame:
     return eligible_sales(order_lines, p).where(F.col("reject_reason").isNull())
 

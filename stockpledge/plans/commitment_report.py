@@ -39,7 +39,7 @@ from ..operators.dimensions import (
     latest_snapshot,
     seller_dimension,
 )
-from ..operators.sales import order_rollup
+from ..operators.sales import report_sales
 from ..operators.scoring import (
     attainment_expr,
     block_status_expr,
@@ -87,17 +87,18 @@ REPORT_COLUMNS = (
 )
 
 
-def enriched_commitments(src: Sources, as_of, p: Policy = DEFAULT_POLICY) -> DataFrame:
+def enriched_commitments(src: Sources, as_of, p: Policy = DEFAULT_POLICY,
+                         trailing: DataFrame | None = None) -> DataFrame:
     """In-scope commitments with every attribute the report shows, routed to a sale level."""
+    if trailing is None:
+        trailing = trailing_demand(src.order_lines, as_of, p)
     prepared = mask_account(prepared_commitments(src.commitments, as_of, p), p).select(
         *PREPARED_COLUMNS
     )
     df = enrich_people(prepared, src.employees)
     df = enrich_plant(df, src.plants)
     df = enrich_customer(df, customer_dimension(src.customer_accounts, p), p)
-    df = supply_position(
-        df, network_availability(src.stock_positions, p), trailing_demand(src.order_lines, as_of, p)
-    )
+    df = supply_position(df, network_availability(src.stock_positions, p), trailing)
     df = plant_availability(df, src.stock_positions)
     df = enrich_seller(df, seller_dimension(src.seller_alignment, p))
     df = df.withColumns(
@@ -113,7 +114,8 @@ def enriched_commitments(src: Sources, as_of, p: Policy = DEFAULT_POLICY) -> Dat
 
 def commitment_report(src: Sources, as_of, p: Policy = DEFAULT_POLICY) -> DataFrame:
     """The 62-column commitment report for ``as_of`` (a date, ISO text or date Column)."""
-    enriched = enriched_commitments(src, as_of, p)
+    trailing, rollup = report_sales(src.order_lines, as_of, p)
+    enriched = enriched_commitments(src, as_of, p, trailing)
     # Windows come from the routing alone (scope, masked account, customer
     # group), a much smaller plan than the enriched rows, which are then
     # referenced once.
@@ -122,7 +124,7 @@ def commitment_report(src: Sources, as_of, p: Policy = DEFAULT_POLICY) -> DataFr
         customer_dimension(src.customer_accounts, p), p,
     )
     windows = attribution_windows(routed.withColumn("match_key", match_key()))
-    attributed = attribute(enriched, order_rollup(src.order_lines, as_of, p), windows)
+    attributed = attribute(enriched, rollup, windows)
     latest = latest_snapshot(src.material_snapshots, p)
     kept = drop_early_discontinued(attributed, latest, p)
     df = enrich_item(kept, src.material_catalog)

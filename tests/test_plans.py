@@ -35,3 +35,11 @@ def test_order_line_filters_are_pushed_down(spark):
         assert f in text, f
     schema = text.split("ReadSchema:")[1].splitlines()[0]
     assert "material" in schema and "loaded_at" not in schema
+
+
+def test_report_reads_order_lines_once(spark):
+    report = jobs.commitment_report_job(spark, data_dir("sf0.001"))
+    counted = report.groupBy().count()
+    counted.collect()
+    text = formatted(spark, counted)
+    assert text.count("order_lines.parquet") == 1

@@ -34,14 +34,12 @@ JOBS = {
 
 # The monthly job's output has a row per month up to year 9999 for open-ended
 # commitments; it is checked on the smallest scale and the odd-rows tables.
-LARGE_OUTPUT = {"forecast_vs_actual_by_month": ["sf0.001", "odd"]}
+SCALES = {"forecast_vs_actual_by_month": ["sf0.001", "odd"]}
+CASES = [(name, scale) for name in sorted(JOBS) for scale in SCALES.get(name, ["sf0.01", "odd"])]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.001"])
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_sql(spark, scale, name):
-    if scale not in LARGE_OUTPUT.get(name, ["sf0.01", "odd"]):
-        pytest.skip("checked at other scales")
+@pytest.mark.parametrize("name,scale", CASES)
+def test_job_matches_sql(spark, name, scale):
     tables = data_dir(scale)
     got = JOBS[name](spark, tables)
     con = duck_connection(tables)

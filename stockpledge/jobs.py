@@ -519,8 +519,9 @@ def forecast_vs_actual(routed: DataFrame, rollup: DataFrame, p: Policy = DEFAULT
     collapsed = collapsed.withColumn("match_key", match_key())
     keyed = collapsed.where(F.col("start_date") <= F.col("end_date"))
     measures = monthly_window_measures(attribution_windows(keyed), rollup)
+    # The note is read once per commitment row, before the rows fan out to months.
+    keyed = commitments.monthly_forecast(commitments.parse_forecast_notes(keyed, p), p)
     out = keyed.join(measures, WINDOW_KEY, "inner")
-    out = commitments.monthly_forecast(commitments.parse_forecast_notes(out, p), p)
     k = F.col("_k").cast("decimal(20,0)")
     return out.select(
         *cols, "month", "monthly_forecast",

@@ -44,7 +44,7 @@ def _rank(importance: Column, seed: int) -> Column:
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     odds = F.col("part") / (F.col("source_size") - F.col("part")) * importance
     over = draw / (1 - draw) / odds
-    return F.when(F.col("part") <= 0, 1.0).otherwise(over / (1 + over))
+    return F.when(F.col("part") > 0, F.least(over / (1 + over), F.lit(1 - 2.0**-53))).otherwise(0.0)
 
 
 def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 1) -> DataFrame:
@@ -60,12 +60,12 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most: in
     """
     targets = source_targets(sizes, weights, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    plan = stored(targets.withColumn("whole", whole).select(
-        "*", (F.col("target") - F.col("whole") * F.col("source_size")).alias("part"),
-        F.lit(0.0).alias("low"), F.lit(1.0).alias("high"), F.lit(0).cast("long").alias("before")))
+    part = F.col("target") - F.col("whole") * F.col("source_size")
+    plan = stored(targets.withColumn("whole", whole).withColumn("part", part).select(
+        "source", "source_size", "target", "whole", "part", F.when(part > 0, F.col("documents")).otherwise(0).alias("documents"), F.lit(0.0).alias("low"), F.lit(1.0).alias("high"), F.lit(0).cast("long").alias("before")))
     ranked = stored(_with_plan(sizes, plan).select("source", "size", _rank(F.col("importance"), seed).alias("rank")))
     width = 1.0
-    while width > 1e-12 and plan.agg(F.max("documents")).first()[0] is not None and plan.agg(F.max("documents")).first()[0] > CELL_ROWS:
+    while width > 1e-12 and not plan.where(F.col("documents") > CELL_ROWS).isEmpty():
         width /= CELLS
         plan = stored(_narrowed(ranked, plan, width))
     return stored(_picked(ranked, plan))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +13,22 @@ from pyspark.sql.window import Window
 
 from .storage import stored
 
-DEGREE = 16
+DEGREE = 24
 FIRST_BLOCK = 256
+FIRST_TURNS = 4
+FOUND_IN_A_PLACE = 8
+QUERIES_AT_ONCE = 8192
 LINKS = "id long, other long, distance double"
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return np.stack([np.frombuffer(v, "<f8") for v in vectors.to_pylist()])
+def _matrix(vectors: pa.Array, kind: str = "<f8") -> np.ndarray:
+    return np.stack([np.frombuffer(v, kind) for v in vectors.to_pylist()])
 
 
-def _gaps(x: np.ndarray) -> np.ndarray:
-    """Squared distances between all rows of ``x``, infinite from a row to itself."""
-    x = x - x.mean(axis=0)
+def _gaps(vectors: pa.Array) -> np.ndarray:
+    """Squared distances between all vectors, infinite from one to itself."""
+    x = _matrix(vectors, "<f2").astype(np.float64)
+    x -= x.mean(axis=0)
     squares = (x * x).sum(axis=1)
     gaps = np.maximum(squares[:, None] + squares[None] - 2 * (x @ x.T), 0)
     np.fill_diagonal(gaps, np.inf)
@@ -49,9 +54,9 @@ def _batch(found: list[list[np.ndarray]]) -> pa.RecordBatch:
 def _first_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within blocks of rows that follow each other."""
     for batch in batches:
-        ids, x = batch.column(0).to_numpy(), _matrix(batch.column(1)) if batch.num_rows else None
-        found = [_links(ids[i : i + FIRST_BLOCK], _gaps(x[i : i + FIRST_BLOCK]), DEGREE) for i in range(0, len(ids), FIRST_BLOCK) if len(ids) - i > 1]
-        yield _batch(found)
+        ids, vectors = batch.column(0).to_numpy(), batch.column(1)
+        starts = [i for i in range(0, len(ids), FIRST_BLOCK) if len(ids) - i > 1]
+        yield _batch([_links(ids[i : i + FIRST_BLOCK], _gaps(vectors[i : i + FIRST_BLOCK]), DEGREE // FIRST_TURNS) for i in starts])
 
 
 def _local_joins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,8 +65,7 @@ def _local_joins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for ids, reach, vectors in zip(*(batch.column(i) for i in range(3)), strict=True):
             if len(ids) > 1:
-                x = _matrix(vectors.values)
-                found.append(_links(ids.values.to_numpy(), _gaps(x), 4, reach.values.to_numpy()))
+                found.append(_links(ids.values.to_numpy(), _gaps(vectors.values), FOUND_IN_A_PLACE, reach.values.to_numpy()))
         yield _batch(found)
 
 
@@ -71,18 +75,18 @@ def _nearest(links: DataFrame, most: int) -> DataFrame:
         "nth", F.row_number().over(best)).where(F.col("nth") <= most).drop("nth")
 
 
-def neighbour_graph(vectors: DataFrame, rounds: int = 6, degree: int = DEGREE, seed: int = 1) -> DataFrame:
+def neighbour_graph(vectors: DataFrame, rounds: int = 8, degree: int = DEGREE) -> DataFrame:
     """Links from each node to about its ``degree`` nearest (``id``, ``other``, squared ``distance``), by NN-descent.
 
-    ``vectors`` has ``id`` and ``vector`` (little-endian doubles). Nodes start
-    with the best of a random block. Each round joins links with the vectors at
+    ``vectors`` has ``id`` and ``vector`` (little-endian half-precision
+    numbers). Nodes start with the nearest in a few random blocks. Each round joins links with the vectors at
     their ends and compares every node's neighbours, in both directions, with
     each other: neighbours of neighbours are likely neighbours. No node is
     compared in more than three times ``degree`` places a round, however many
-    nodes it is near to. It ends early once under one link in a hundred is new.
+    nodes it is near to. It ends early once under one link in thirty is new.
     """
-    blocks = vectors.orderBy(F.xxhash64("id", F.lit(seed)))
-    links = stored(_nearest(blocks.mapInArrow(_first_links, LINKS), degree))
+    first = [vectors.orderBy(F.xxhash64("id", F.lit(turn))).mapInArrow(_first_links, LINKS) for turn in range(FIRST_TURNS)]
+    links = stored(_nearest(reduce(DataFrame.union, first), degree))
     for turn in range(rounds):
         some = Window.partitionBy("other").orderBy(F.xxhash64("id", F.lit(turn)), "id")
         used = links.withColumn("nth", F.row_number().over(some)).where(F.col("nth") <= 2 * degree)
@@ -95,43 +99,61 @@ def neighbour_graph(vectors: DataFrame, rounds: int = 6, degree: int = DEGREE, s
         before = links
         links = stored(_nearest(links.union(found), degree))
         new = links.join(before, ["id", "other"], "left_anti").count()
-        if new * 100 < links.count():
+        if new * 30 < links.count():
             break
     return links
 
 
-def _measured(pairs: DataFrame, vectors: DataFrame, queries: DataFrame) -> DataFrame:
-    """``query_id``, ``id`` and exact ``distance`` of each pair."""
+def _measured(pairs: DataFrame, vectors: DataFrame, asked: dict[int, int], wanted: np.ndarray) -> DataFrame:
+    """``query_id``, ``id`` and exact ``distance`` of each pair; ``wanted`` has the queries' vectors at the places given by ``asked``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            far = np.linalg.norm(_matrix(batch.column(2)) - _matrix(batch.column(3)), axis=1) if batch.num_rows else np.empty(0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(far, pa.float64())], ["query_id", "id", "distance"])
+            found = []
+            for node, queries, vector in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                gaps = wanted[[asked[q] for q in queries]] - np.frombuffer(vector, "<f8")
+                found.append([np.array(queries), np.full(len(queries), node), np.sqrt((gaps * gaps).sum(axis=1))])
+            yield _batch(found).rename_columns(["query_id", "id", "distance"])
 
-    both = pairs.join(vectors, "id").join(queries.withColumnRenamed("vector", "wanted"), "query_id")
-    return both.select("query_id", "id", "vector", "wanted").mapInArrow(run, "query_id long, id long, distance double")
+    return pairs.groupBy("id").agg(F.collect_list("query_id").alias("queries")).join(vectors, "id").select(
+        "id", "queries", "vector").mapInArrow(run, "query_id long, id long, distance double")
 
 
-def search(vectors: DataFrame, queries: DataFrame, graph: DataFrame, beam: int = 48, rounds: int = 5, entries: int = 64) -> DataFrame:
+def search(vectors: DataFrame, queries: DataFrame, graph: DataFrame, beam: int = 128, rounds: int = 8, entries: int = 64) -> DataFrame:
     """``query_id``, ``id`` and ``distance`` of the ``beam`` nearest nodes found for each query, by greedy search.
 
-    A search starts at the node of its own id, if there is one, and at
-    ``entries`` nodes drawn by hash. Each round follows the links of the nearest
-    nodes not yet followed, in both directions, and keeps the ``beam`` nearest.
+    ``vectors`` (``id``, ``vector``) and ``queries`` (``query_id``, ``vector``)
+    hold little-endian doubles. A search starts at the node of its own id, if
+    there is one, and at ``entries`` nodes drawn by hash. Each round follows the
+    links of the nearest nodes not yet followed, in both directions, and keeps
+    the ``beam`` nearest. Queries go in blocks of about ``QUERIES_AT_ONCE``,
+    whose vectors every task gets.
     """
-    ways = stored(graph.select("id", "other").union(graph.select("other", "id")).distinct())
-    ways = ways.withColumn("nth", F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("other"), "other"))).where(F.col("nth") <= 8 * DEGREE)
-    gates = vectors.select("id").orderBy(F.xxhash64("id"), "id").limit(entries).agg(F.collect_list("id").alias("ids"))
-    gates = gates.first()["ids"]
-    starts = queries.select("query_id", F.explode(F.array_distinct(F.concat(F.array("query_id"), F.array(*map(F.lit, gates))))).alias("id"))
-    found = stored(_measured(starts, vectors, queries).withColumn("followed", F.lit(False)))
+    ways = graph.select("id", "other").union(graph.select("other", "id")).distinct()
+    few = Window.partitionBy("id").orderBy(F.xxhash64("other"), "other")
+    ways = stored(ways.withColumn("nth", F.row_number().over(few)).where(F.col("nth") <= 4 * DEGREE).drop("nth"))
+    gates = [row["id"] for row in vectors.select("id").orderBy(F.xxhash64("id"), "id").limit(entries).collect()]
+    blocks = max(1, -(-queries.count() // QUERIES_AT_ONCE))
+    found = []
+    for block in range(blocks):
+        rows = queries.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).collect()
+        if rows:
+            asked = {row["query_id"]: i for i, row in enumerate(rows)}
+            wanted = np.stack([np.frombuffer(row["vector"], "<f8") for row in rows])
+            found.append(_searched(vectors, ways, asked, wanted, gates, beam, rounds))
+    return reduce(DataFrame.union, found) if found else queries.select("query_id", F.col("query_id").alias("id"), F.lit(0.0).alias("distance"))
+
+
+def _searched(vectors: DataFrame, ways: DataFrame, asked: dict[int, int], wanted: np.ndarray, gates: list[int], beam: int, rounds: int) -> DataFrame:
+    starts = vectors.sparkSession.createDataFrame([(q,) for q in asked], "query_id long").select(
+        "query_id", F.explode(F.array_distinct(F.concat(F.array("query_id"), F.array(*map(F.lit, gates))))).alias("id"))
+    found = stored(_measured(starts, vectors, asked, wanted).withColumn("followed", F.lit(False)))
     nearest = Window.partitionBy("query_id").orderBy("distance", "id")
     for _ in range(rounds):
         front = found.where("NOT followed").select("query_id", "id")
         steps = front.join(ways, "id").select("query_id", F.col("other").alias("id")).distinct().join(found, ["query_id", "id"], "left_anti")
-        new = _measured(steps, vectors, queries).withColumn("followed", F.lit(False))
-        both = found.withColumn("followed", F.lit(True)).union(new)
-        found = stored(both.withColumn("nth", F.row_number().over(nearest)).where(F.col("nth") <= beam + 1).drop("nth"))
+        both = found.withColumn("followed", F.lit(True)).union(_measured(steps, vectors, asked, wanted).withColumn("followed", F.lit(False)))
+        found = stored(both.withColumn("nth", F.row_number().over(nearest)).where(F.col("nth") <= beam).drop("nth"))
         if found.where("NOT followed").isEmpty():
             break
     return found.drop("followed")
@@ -152,12 +174,14 @@ def nearest_neighbours(embeddings: DataFrame, is_query, nearest: int = 10, id_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [(v.values.to_numpy() + 0.0).astype("<f8").tobytes() for v in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(packed, pa.binary())], ["vec_id", "is_query", "vector"])
-
-    rows = stored(rows.mapInArrow(run, "vec_id long, is_query boolean, vector binary"))
-    nodes = stored(rows.groupBy("vector").agg(F.min("vec_id").alias("id")).select("id", "vector"))
-    graph = neighbour_graph(nodes)
+            exact = [(v.values.to_numpy() + 0.0).astype("<f8") for v in batch.column(2)]
+            columns = [pa.array([v.tobytes() for v in exact], pa.binary()), pa.array([v.astype("<f2").tobytes() for v in exact], pa.binary())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["vec_id", "is_query", "vector", "rough"])
+
+    rows = stored(rows.mapInArrow(run, "vec_id long, is_query boolean, vector binary, rough binary"))
+    nodes = stored(rows.groupBy("vector", "rough").agg(F.min("vec_id").alias("id")))
+    graph = neighbour_graph(nodes.select("id", F.col("rough").alias("vector")))
+    nodes = nodes.select("id", "vector")
     member = rows.join(nodes, "vector").select("id", "vec_id", "is_query")
     asked = stored(member.where("is_query").select("id", F.col("vec_id").alias("asking")).distinct())
     queries = nodes.join(asked.select("id").distinct(), "id").select(F.col("id").alias("query_id"), "vector")

@@ -18,6 +18,7 @@ from .storage import stored
 BITS = 64
 HASH_SEED = 42
 HASHES_AT_ONCE = 1 << 16
+FILTER_WORDS = 1 << 17
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
@@ -89,7 +90,7 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     pairs = keys.where("n = 2").select("a", "b").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
     if max_bits < 2:
         return pairs.distinct()
-    crowded = index.join(keys.where("n > 2").select("key"), "key").select("fingerprint").distinct()
+    crowded = _with_keys(index, keys.where("n > 2").select("key")).select("fingerprint").distinct()
     near = F.array(F.lit(0).cast("long"), *[F.lit(_signed(1 << i)) for i in range(BITS)])
     near = crowded.select("fingerprint", F.explode(near).alias("flip")).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value"))
@@ -97,6 +98,19 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     return pairs.union(stars.where("fingerprint != b")).distinct()
 
 
+def _with_keys(index: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``index`` whose key is in ``keys``.
+
+    A table of ``FILTER_WORDS`` words at most, with a bit set for each key, goes
+    to all tasks first, so that most other rows aren't shuffled for the join.
+    """
+    word = F.pmod("key", F.lit(FILTER_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 40) & 63 AS int))").alias("bit")
+    marks = keys.select(word, bit).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    likely = index.select("*", word, bit).join(F.broadcast(marks), "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
+    return likely.select(index.columns).join(keys, "key")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Every row's fingerprint and the component of near duplicates that it belongs to.
 

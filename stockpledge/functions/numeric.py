@@ -23,7 +23,7 @@ def exact_ratio(a: Column, b: Column, int_digits: int = 20, scale: int = 3) -> C
 
     Both sides are narrowed first so Spark keeps a wide result scale; rounding
     the result to a few places afterwards then rounds the true quotient, not an
-    already rounded one.
+    already rounded one. A side too large for that gives NULL.
     """
     dt = f"decimal({int_digits + scale},{scale})"
-    return F.try_divide(a.cast(dt), F.when(b != 0, b.cast(dt)))
+    return F.try_divide(a.try_cast(dt), F.when(b != 0, b.try_cast(dt)))

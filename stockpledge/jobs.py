@@ -9,8 +9,10 @@ views (``publish_report_views``) instead evaluate at the date of each read.
 
 from __future__ import annotations
 
+import hashlib
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -554,14 +556,21 @@ def commitment_version_changes_job(spark, tables_dir):
 
 
 def merge_commitment_versions_job(spark, tables_dir, path: str | None = None):
-    """Fold every commitments row into the current-state table at ``path`` and return the table."""
+    """Fold every commitments row into the current-state table at ``path`` and return the table.
+
+    By default, each source folder has a table of its own.
+    """
     src = load_sources(spark, tables_dir)
-    path = path or output_path(spark, "commitment_current")
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    path = path or output_path(spark, f"commitment_current/{source}")
     return upsert_commitment_versions(spark, path, src.commitments)
 
 
 def upsert_commitment_versions(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the current-state table at ``path`` (created if absent).
+    """Merge ``batch`` into the current-state table at ``path``.
+
+    Only a missing path counts as a new table; any other failure to read stops
+    the job, with the table as it was.
 
     The merged state is checkpointed before the table is overwritten, so the
     write never reads the files it replaces.
@@ -570,7 +579,9 @@ def upsert_commitment_versions(spark: SparkSession, path: str, batch: DataFrame)
 
     try:
         current = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         current = None
     merged = cut_lineage(history.merge_commitment_versions(current, batch))
     merged.write.mode("overwrite").parquet(path)

@@ -21,13 +21,13 @@ def _month_index(month: Column) -> Column:
     return F.year(month) * 12 + F.month(month) - 1
 
 
-def demand_forecast(monthly: DataFrame, as_of, history_months: int = 24, horizon: int = 3,
+def demand_forecast(monthly: DataFrame, as_of, horizon: int = 3,
                     half_life_months: float = 12.0) -> DataFrame:
     """Forecast of monthly unrejected demand per material for the ``horizon`` months from ``as_of``.
 
-    The forecast is the exponentially weighted mean of the last
-    ``history_months`` complete months before ``as_of`` (months without sales
-    count as 0), weights halving every ``half_life_months`` into the past; it
+    The forecast is the exponentially weighted mean of all complete months from
+    the first with any sales to the last before ``as_of`` (months without sales
+    of the material count as 0), weights halving every ``half_life_months`` into the past; it
     is flat over the horizon. On held-out months this beat a fitted trend line,
     a three-month mean and a zero forecast in squared error, the error that
     matters for stock levels. The weight of the month grid is the same for
@@ -41,10 +41,12 @@ def demand_forecast(monthly: DataFrame, as_of, history_months: int = 24, horizon
     first_ahead = _dt.date(as_of.year, as_of.month, 1)
     last_idx = first_ahead.year * 12 + first_ahead.month - 1 - 1
     decay = 0.5 ** (1.0 / half_life_months)
-    grid_weight = sum(decay ** k for k in range(history_months))
+    first = monthly.agg(F.min("month")).first()[0] or first_ahead
+    months = max(1, last_idx - (first.year * 12 + first.month - 1) + 1)
+    grid_weight = (1 - decay ** months) / (1 - decay)
 
     age = (F.lit(last_idx) - _month_index(F.col("month"))).cast("double")
-    recent = monthly.where((age >= 0) & (age < history_months))
+    recent = monthly.where(age >= 0)
     fitted = recent.groupBy("material").agg(
         (F.sum(F.pow(F.lit(decay), age) * F.col("sold_qty").cast("double")) / F.lit(grid_weight)).alias("level"),
         F.count(F.lit(1)).cast("int").alias("months_with_sales"),

@@ -140,31 +140,14 @@ def top_missed_materials(missed_by_reason: DataFrame, top: int = 20) -> DataFram
     ).select("material", "missed_qty", "rank")
 
 
-def approx_distinct_orders_by_material(order_lines: DataFrame, p: Policy = DEFAULT_POLICY,
-                                       rsd: float = 0.01, exact_below: int = 500) -> DataFrame:
-    """Estimated distinct orders per material: a HyperLogLog++ sketch, exact for small counts.
-
-    The sketch is merged map-side, so the shuffle carries one small sketch per
-    material and partition instead of the order ids. Spark's sketch has no
-    sparse mode, so at a few dozen orders a single register collision is a
-    large relative error; materials the sketch puts at or below
-    ``exact_below`` are recounted exactly, which shuffles at most that many
-    (material, order) pairs per material and partition.
+def approx_distinct_orders_by_material(order_lines: DataFrame, p: Policy = DEFAULT_POLICY, lg_size: int = 14) -> DataFrame:
+    """Estimated distinct orders per material, from one sketch per material.
+
+    Sketches are merged map-side, so order ids aren't shuffled. They have a
+    sparse form for few orders, which keeps small counts as close as large ones.
     """
-    lines = unrejected_sales(order_lines, p).select("material", "order_id")
-    approx = lines.groupBy("material").agg(F.approx_count_distinct("order_id", rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") <= exact_below).select("material")
-    exact = (
-        lines.join(small, "material", "left_semi")
-        .where(F.col("order_id").isNotNull())
-        .select("material", "order_id").distinct()
-        .groupBy("material").agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return approx.join(exact, "material", "left").select(
-        "material",
-        F.when(F.col("_approx") <= exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-        .otherwise(F.col("_approx")).cast("bigint").alias("approx_orders"),
-    )
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("order_id", F.lit(lg_size)))
+    return unrejected_sales(order_lines, p).groupBy("material").agg(F.coalesce(sketch, F.lit(0)).cast("bigint").alias("approx_orders"))
 
 
 def approx_order_qty_quantiles(order_lines: DataFrame, p: Policy = DEFAULT_POLICY,

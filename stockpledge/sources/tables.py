@@ -129,8 +129,8 @@ def ingest_source_tables(sources: Sources) -> DataFrame:
     are one aggregate per table, unioned into one small result.
     """
     parts = [
-        sources.table(name).select(F.lit(name).alias("table_name"))
-        .groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+        sources.table(name).agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "row_count")
         for name in SOURCE_SCHEMAS
     ]
     out = parts[0]

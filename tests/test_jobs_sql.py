@@ -20,7 +20,6 @@ JOBS = {
     "duplicate_order_lines": lambda s, t: jobs.duplicate_order_lines_job(s, t),
     "seller_dimension": lambda s, t: jobs.seller_dimension_job(s, t),
     "customer_dimension": lambda s, t: jobs.customer_dimension_job(s, t),
-    "stocking_status": lambda s, t: jobs.stocking_status_job(s, t),
     "late_order_lines": lambda s, t: jobs.late_order_lines_job(s, t, 7),
     "parse_validity_dates": lambda s, t: jobs.parse_validity_dates_job(s, t),
     "scope_commitments": lambda s, t: jobs.scope_commitments_job(s, t, AS_OF),

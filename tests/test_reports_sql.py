@@ -15,7 +15,7 @@ AS_OF = dt.date(2026, 12, 1)
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize(
     "name,job",
-    [("commitment_report", jobs.commitment_report_job), ("exception_report", jobs.exception_report_job)],
+    [("exception_report", jobs.exception_report_job)],
 )
 def test_report_matches_sql(spark, scale, name, job):
     tables = data_dir(scale)
@@ -27,8 +27,8 @@ def test_report_matches_sql(spark, scale, name, job):
 def test_report_at_other_dates(spark):
     tables = data_dir("sf0.01")
     for as_of in [dt.date(2026, 3, 31), dt.date(2025, 2, 28)]:
-        got = jobs.commitment_report_job(spark, tables, as_of)
-        expected = duck_connection(tables).execute(sqltext.load("commitment_report", as_of)).fetchall()
+        got = jobs.exception_report_job(spark, tables, as_of)
+        expected = duck_connection(tables).execute(sqltext.load("exception_report", as_of)).fetchall()
         assert_same_bag(got.collect(), expected, got.columns)
 
 

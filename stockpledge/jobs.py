@@ -293,7 +293,9 @@ def _attributed(src: Sources, as_of, p: Policy, level: str | None = None) -> Dat
     routed = _routed(src, as_of, p)
     if level is not None:
         routed = routed.where(F.col("sale_level") == level)
-    return attribute(routed, sales.order_rollup(src.order_lines, as_of, p)).select(*ATTRIBUTED_COLUMNS)
+    levels = None if level is None else [level]
+    rollup = sales.order_rollup(src.order_lines, as_of, p)
+    return attribute(routed, rollup, levels=levels).select(*ATTRIBUTED_COLUMNS)
 
 
 def attribute_sales_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
@@ -514,7 +516,7 @@ def forecast_vs_actual_by_month_job(spark, tables_dir, as_of=None, p: Policy = D
 def forecast_vs_actual(routed: DataFrame, rollup: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFrame:
     """Monthly forecast against sold and missed quantities for each calendar month of each
     attributed commitment's range (identical rows collapsed, quantities multiplied by their count)."""
-    from .operators.attribution import WINDOW_KEY, attribution_windows, match_key, monthly_window_measures
+    from .operators.attribution import WINDOW_KEY, attribution_windows, each_month, match_key, monthly_window_measures
 
     cols = ATTRIBUTED_COLUMNS[:-3]
     collapsed = routed.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
@@ -523,7 +525,7 @@ def forecast_vs_actual(routed: DataFrame, rollup: DataFrame, p: Policy = DEFAULT
     measures = monthly_window_measures(attribution_windows(keyed), rollup)
     # The note is read once per commitment row, before the rows fan out to months.
     keyed = commitments.monthly_forecast(commitments.parse_forecast_notes(keyed, p), p)
-    out = keyed.join(measures, WINDOW_KEY, "inner")
+    out = each_month(keyed.join(measures, WINDOW_KEY, "inner"))
     k = F.col("_k").cast("decimal(20,0)")
     return out.select(
         *cols, "month", "monthly_forecast",

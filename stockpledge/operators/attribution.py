@@ -17,8 +17,12 @@ its key, which on a hot material is commitments x lines in one task. Instead:
    per distinct window, however many order lines it has.
 3. Distinct orders: each (order, day) occurrence counts once; an order seen on
    several days within a window is corrected by subtracting occurrences whose
-   previous day for the same order also lies within the window. Only orders
-   spread over several days take part in that (small) join.
+   previous day for the same order also lies within the window. These pairs of
+   days are counted per key first, and each window then looks up how many lie
+   inside it (see ``pairs_inside``).
+
+Lines are only gathered by order and day, never by key: rows of one key meet
+after they have been reduced to days or pairs of days.
 
 The result is exact, with no fan-out of windows against order lines.
 """
@@ -34,6 +38,8 @@ Q38 = "decimal(38,3)"
 KEY3 = ["sale_level", "material", "match_key"]
 WINDOW_KEY = KEY3 + ["start_date", "end_date"]
 MEASURES = ["sold", "missed", "occ"]
+#: Days since the year 1 fit into so many bits up to the year 9999.
+DAY_BITS = 22
 
 
 def match_key() -> Column:
@@ -107,18 +113,54 @@ def repeat_occurrences(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def window_measures(windows: DataFrame, rollup: DataFrame) -> DataFrame:
+def pairs_inside(windows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """How many of its key's pairs of days each window contains: one or more rows ``n`` to add up.
+
+    ``pairs`` has KEY3, ``prev_date``, ``order_date`` (the later day) and ``n``.
+    The days up to a window's end are a few blocks, each of a power of two days.
+    A pair is listed in the blocks that hold its later day, so a window adds up,
+    for its own blocks, the pairs that begin at its start or later: a running
+    total per block. Neither windows nor pairs are matched one by one.
+    """
+    block = [*KEY3, "_bit", "_block"]
+    bits = f"sequence(0, {DAY_BITS - 1})"
+    listed = pairs.withColumn("_day", F.datediff("order_date", F.lit("0001-01-01").cast("date"))).select(
+        *KEY3, "_day", F.explode(F.expr(f"filter({bits}, b -> shiftright(_day, b) % 2 = 0)")).alias("_bit"),
+        F.col("prev_date").alias("_from"), "n",
+    ).select(
+        *block[:-1], F.expr("shiftright(_day, _bit)").alias("_block"), "_from", "n", F.lit(0).alias("_kind"),
+        F.lit(None).cast("date").alias("start_date"), F.lit(None).cast("date").alias("end_date"),
+    )
+    asked = windows.join(pairs.select(*KEY3).distinct(), KEY3, "left_semi").withColumn(
+        "_days", F.datediff("end_date", F.lit("0001-01-01").cast("date")) + 1
+    ).select(
+        *WINDOW_KEY, "_days", F.explode(F.expr(f"filter({bits}, b -> shiftright(_days, b) % 2 = 1)")).alias("_bit"),
+    ).select(
+        *block[:-1], F.expr("shiftright(_days, _bit) - 1").alias("_block"), F.col("start_date").alias("_from"),
+        F.lit(0).cast("bigint").alias("n"), F.lit(1).alias("_kind"), "start_date", "end_date",
+    )
+    w = (
+        Window.partitionBy(*block)
+        .orderBy(F.col("_from").desc(), "_kind")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return listed.unionByName(asked).select(*WINDOW_KEY, "_kind", F.sum("n").over(w).alias("n")).where(
+        "_kind = 1 AND n > 0"
+    ).drop("_kind")
+
+
+def window_measures(windows: DataFrame, rollup: DataFrame, levels: list[str] | None = None) -> DataFrame:
     """Exact sold, missed and distinct-order measures per window (see the module docstring).
 
     Every window contributes two signed probe rows (its end, +1, and the day
     before its start, -1) to the running-total window function; each repeat
     occurrence inside a window contributes -1 order. One aggregation over the
-    signed rows gives the measures, so the look-ups need no joins.
+    signed rows gives the measures, so the look-ups need no joins. ``levels``
+    names the sale levels of the windows, if not all.
     """
     keys = windows.select(*KEY3).distinct()
-    sales = sales_by_level(rollup).join(keys, KEY3, "left_semi")
-    occ = _occurrences(sales)
-    daily = daily_totals(occ)
+    occ = _occurrences(sales_by_level(rollup, levels))
+    daily = daily_totals(occ).join(keys, KEY3, "left_semi")
 
     none_date = F.lit(None).cast("date")
     data = daily.select(
@@ -147,18 +189,11 @@ def window_measures(windows: DataFrame, rollup: DataFrame) -> DataFrame:
         *WINDOW_KEY, *[(F.col("c_" + m) * F.col("_sign")).alias(m) for m in MEASURES]
     )
 
-    rep = repeat_occurrences(occ).select(
-        *[F.col(k).alias("r_" + k) for k in KEY3], "order_date", "prev_date"
-    )
-    repeats = windows.join(
-        rep,
-        [F.col(k) == F.col("r_" + k) for k in KEY3]
-        + [F.col("prev_date") >= F.col("start_date"), F.col("order_date") <= F.col("end_date")],
-        "inner",
-    ).select(
+    pairs = repeat_occurrences(occ).groupBy(*KEY3, "prev_date", "order_date").agg(F.count(F.lit(1)).alias("n"))
+    repeats = pairs_inside(windows, pairs.join(keys, KEY3, "left_semi")).select(
         *WINDOW_KEY,
         F.lit(0).cast("decimal(38,3)").alias("sold"), F.lit(0).cast("decimal(38,3)").alias("missed"),
-        F.lit(-1).cast("bigint").alias("occ"),
+        (-F.col("n")).alias("occ"),
     )
     signed = looked_up.unionByName(repeats)
     return signed.groupBy(*WINDOW_KEY).agg(
@@ -168,7 +203,9 @@ def window_measures(windows: DataFrame, rollup: DataFrame) -> DataFrame:
     )
 
 
-def attribute(rows: DataFrame, rollup: DataFrame, windows: DataFrame | None = None) -> DataFrame:
+def attribute(
+    rows: DataFrame, rollup: DataFrame, windows: DataFrame | None = None, levels: list[str] | None = None
+) -> DataFrame:
     """Collapse identical ``rows`` and attach their attributed sales.
 
     ``rows`` carries ``sale_level``, ``material``, ``plant``, ``account_group``,
@@ -179,7 +216,7 @@ def attribute(rows: DataFrame, rollup: DataFrame, windows: DataFrame | None = No
 
     ``windows`` may give the attribution windows from a lighter plan than
     ``rows`` (any superset of the rows' windows works); by default they are
-    derived from ``rows``.
+    derived from ``rows``. ``levels`` names the sale levels that occur, if not all.
     """
     cols = rows.columns
     collapsed = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k")).withColumn(
@@ -187,7 +224,7 @@ def attribute(rows: DataFrame, rollup: DataFrame, windows: DataFrame | None = No
     )
     if windows is None:
         windows = attribution_windows(collapsed)
-    measures = window_measures(windows, rollup)
+    measures = window_measures(windows, rollup, levels)
     out = collapsed.join(measures, WINDOW_KEY, "left")
     k = F.col("_k").cast("decimal(20,0)")
     return out.select(
@@ -228,15 +265,17 @@ def _running_sums(daily: DataFrame, probes: DataFrame, extra: list[str]) -> Data
 
 
 def monthly_window_measures(windows: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Sold and missed per window and calendar month of its range (0 for months without sales).
+    """Per window, ``by_month``: month, ``w_sold`` and ``w_missed`` of the months that can have sales.
 
     Inner months of a window take the month's total for the key; the first and
     last (partial) months come from signed running-total probes at their
-    sub-range ends, aggregated per window and month.
+    sub-range ends, aggregated per window and month. ``each_month`` adds the
+    months without sales.
     """
     keys = windows.select(*KEY3).distinct()
-    sales = sales_by_level(rollup).join(keys, KEY3, "left_semi")
-    daily = daily_totals(_occurrences(sales))
+    daily = sales_by_level(rollup).groupBy(*KEY3, "order_date").agg(
+        F.sum("sold").alias("sold"), F.sum("missed").alias("missed")
+    ).join(keys, KEY3, "left_semi")
     monthly = daily.groupBy(*KEY3, F.trunc("order_date", "month").alias("month")).agg(
         F.sum("sold").alias("m_sold"), F.sum("missed").alias("m_missed")
     )
@@ -261,18 +300,26 @@ def monthly_window_measures(windows: DataFrame, rollup: DataFrame) -> DataFrame:
         *WINDOW_KEY, "month"
     ).agg(F.sum("sold").alias("w_sold"), F.sum("missed").alias("w_missed"))
 
-    inner = windows.where(F.months_between(last_m, first_m) >= 2).select(
-        *WINDOW_KEY,
-        F.explode(
-            F.sequence(F.add_months(first_m, 1), F.add_months(last_m, -1), F.expr("INTERVAL 1 MONTH"))
-        ).alias("month"),
-    )
-    inner = inner.join(monthly, KEY3 + ["month"], "left").select(
+    inner = windows.where(F.months_between(last_m, first_m) >= 2).join(monthly, KEY3).where(
+        (F.col("month") > first_m) & (F.col("month") < last_m)
+    ).select(
         *WINDOW_KEY, "month",
         F.coalesce(F.col("m_sold"), F.lit(0)).alias("w_sold"),
         F.coalesce(F.col("m_missed"), F.lit(0)).alias("w_missed"),
     )
-    return edges.unionByName(inner).select(
-        *WINDOW_KEY, "month", F.col("w_sold").cast(Q38).alias("w_sold"),
-        F.col("w_missed").cast(Q38).alias("w_missed"),
+    month = F.struct("month", F.col("w_sold").cast(Q38).alias("w_sold"), F.col("w_missed").cast(Q38).alias("w_missed"))
+    return edges.unionByName(inner).groupBy(*WINDOW_KEY).agg(F.collect_list(month).alias("by_month"))
+
+
+def each_month(rows: DataFrame) -> DataFrame:
+    """``rows`` once per calendar month from ``start_date`` to ``end_date``, with the month's ``w_sold`` and ``w_missed``.
+
+    Months that ``by_month`` lacks have no sales. No row is shuffled.
+    """
+    months = F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("INTERVAL 1 MONTH"))
+    none = F.lit(0).cast(Q38)
+    empty = F.transform(
+        F.array_except(months, F.col("by_month.month")),
+        lambda m: F.struct(m.alias("month"), none.alias("w_sold"), none.alias("w_missed")),
     )
+    return rows.select(*[c for c in rows.columns if c != "by_month"], F.inline(F.concat("by_month", empty)))

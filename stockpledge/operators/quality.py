@@ -46,18 +46,15 @@ def orphan_references(checks: list[tuple[str, DataFrame, str, DataFrame, str]])
     """Values of a reference column that match no key of the referenced table.
 
     ``checks`` lists (source name, source frame, column, target frame, key
-    column). Each check is an anti-join against the distinct target keys;
-    NULL references are not orphans.
+    column). Rows are counted per value first, so only distinct values meet the
+    target's keys; NULL references are not orphans.
     """
     parts = []
     for name, source, column, target, key in checks:
-        refs = source.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
-        keys = target.select(F.col(key).alias("value")).distinct()
-        orphans = refs.join(keys, "value", "left_anti")
-        parts.append(
-            orphans.groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(f"{name}.{column}").alias("source"), "value", "rows")
-        )
+        refs = source.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        keys = target.select(F.col(key).alias("value"))
+        orphans = refs.where(F.col("value").isNotNull()).join(keys, "value", "left_anti")
+        parts.append(orphans.select(F.lit(f"{name}.{column}").alias("source"), "value", "rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -95,7 +95,7 @@ def test_monthly_window_measures_match_direct(spark):
     )
     got = {
         (r.sale_level, r.material, r.match_key, r.start_date, r.end_date, r.month): (r.w_sold, r.w_missed)
-        for r in attribution.monthly_window_measures(wdf, rollup).collect()
+        for r in attribution.each_month(attribution.monthly_window_measures(wdf, rollup)).collect()
     }
     want = {}
     for level, mat, key, s, e in windows:

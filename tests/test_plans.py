@@ -1,6 +1,8 @@
 """Physical plans of the main jobs: no cartesian products, nested-loop joins or Python UDFs,
 and filters reach the order-line scan."""
 
+import re
+
 import pytest
 
 from stockpledge import jobs
@@ -43,3 +45,17 @@ def test_report_reads_order_lines_once(spark):
     counted.collect()
     text = formatted(spark, counted)
     assert text.count("order_lines.parquet") == 1
+
+
+def test_lines_of_a_key_are_never_gathered(spark):
+    """Without broadcast joins, as for large tables, only rows without an order number are dealt out by key alone."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        text = formatted(spark, jobs.attribute_sales_job(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set(setting, before)
+    by_key = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(sale_level#\d+, material#\d+, match_key#\d+, \d+\)", text)
+    assert by_key
+    assert not [columns for columns in by_key if "order_id" in columns]

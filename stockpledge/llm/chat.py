@@ -46,13 +46,13 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
 
 def read_turns(formatted: DataFrame) -> DataFrame:
-    """``conv_id`` and ``turns`` (role, text), read from ``formatted`` alone."""
+    """``formatted`` (its columns ``conv_id``, ``formatted`` and others) with ``turns`` (role, text), read from the text alone."""
     block = F.lit(r"(?s)<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>")
     blocks = formatted.select(
-        "conv_id", F.regexp_extract_all("formatted", block, F.lit(1)).alias("roles"), F.regexp_extract_all("formatted", block, F.lit(2)).alias("texts"))
+        "*", F.regexp_extract_all("formatted", block, F.lit(1)).alias("roles"), F.regexp_extract_all("formatted", block, F.lit(2)).alias("texts"))
     turns = F.transform(F.arrays_zip("roles", "texts"), lambda b: F.transform(
         F.split(b["texts"], r"<\|next\|>", -1), lambda t: F.struct(unescaped(b["roles"]).alias("role"), unescaped(t).alias("text"))))
-    return blocks.select("conv_id", F.flatten(turns).alias("turns"))
+    return blocks.select(*formatted.columns, F.flatten(turns).alias("turns"))
 
 
 def digests(formatted: DataFrame) -> DataFrame:
@@ -62,8 +62,8 @@ def digests(formatted: DataFrame) -> DataFrame:
     feed; ``loss_sha256`` the unescaped text under the loss.
     """
     trained = F.transform(F.filter("segments", lambda s: s["trained"]), lambda s: unescaped(s["text"]))
-    loss = formatted.select("conv_id", F.array_join(trained, "").alias("loss"), F.length("formatted").cast("long").alias("formatted_chars"))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    return read_turns(formatted).join(loss, "conv_id").select(
+    return read_turns(formatted).withColumn("loss", F.array_join(trained, "")).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars")
+        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))

@@ -24,7 +24,7 @@ from .operators.attribution import attribute
 from .plans import commitment_report as report_plan
 from .plans import publish, rollups
 from .policy import DEFAULT_POLICY, Policy
-from .sources import Sources, ingest_source_tables, load_sources
+from .sources import Sources, ingest_source_tables, load_program_sources, load_sources
 
 DEFAULT_AS_OF = _dt.date(2026, 12, 1)
 AS_OF_SETTING = "stockpledge.as_of"
@@ -304,6 +304,11 @@ def attribute_sales_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLIC
     return _attributed(src, as_of, p)
 
 
+def attribute_program_sales_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Sales attributed to the national stocking program's commitments, most of which share one material and key."""
+    return _attributed(load_program_sources(spark, tables_dir), resolve_as_of(spark, as_of), p)
+
+
 def attribute_by_plant_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
     """Attributed sales of plant-level commitments."""
     src, as_of = _ctx(spark, tables_dir, as_of)

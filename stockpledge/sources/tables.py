@@ -122,6 +122,15 @@ def load_sources(spark: SparkSession, tables_dir: str) -> Sources:
     return Sources(spark, tables_dir)
 
 
+def load_program_sources(spark: SparkSession, tables_dir: str) -> Sources:
+    """The sources of the national stocking program, which keeps commitments and order lines in tables of its own."""
+    sources = load_sources(spark, tables_dir)
+    for name in ("commitments", "order_lines"):
+        own = f"program_{name}"
+        sources._cache[name] = conform(spark.read.parquet(table_path(tables_dir, own)), SOURCE_SCHEMAS[name], own)
+    return sources
+
+
 def ingest_source_tables(sources: Sources) -> DataFrame:
     """Rows read per source table, every declared schema applied.
 

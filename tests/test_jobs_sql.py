@@ -44,3 +44,14 @@ def test_job_matches_sql(spark, name, scale):
     con = duck_connection(tables)
     expected = con.execute(sqltext.load(name, AS_OF)).fetchall()
     assert_same_bag(got.collect(), expected, got.columns)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_program_attribution_matches_sql(spark, scale):
+    """The program's tables have one hot key, and orders with lines on several dates."""
+    tables = data_dir(scale)
+    con = duck_connection(tables)
+    for name in ("commitments", "order_lines"):
+        con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{tables}/program_{name}.parquet')")
+    got = jobs.attribute_program_sales_job(spark, tables, AS_OF)
+    assert_same_bag(got.collect(), con.execute(sqltext.load("attribute_sales", AS_OF)).fetchall(), got.columns)

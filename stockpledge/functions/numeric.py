@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +29,18 @@ def exact_ratio(a: Column, b: Column, int_digits: int = 20, scale: int = 3) -> C
     """
     dt = f"decimal({int_digits + scale},{scale})"
     return F.try_divide(a.try_cast(dt), F.when(b != 0, b.try_cast(dt)))
+
+
+def rounded_ratio(a: Column, b: Column, places: int = 2) -> Column:
+    """``a / b`` rounded once, half away from zero: 0 when ``b`` is 0, NULL when either is NULL.
+
+    The quotient is counted in whole steps of the last place and a remainder,
+    so no digit is lost before the rounding. A result too large for a decimal
+    is NULL.
+    """
+    unit = F.lit(Decimal(1).scaleb(-places))
+    step = F.abs(b) * unit
+    rest = F.try_mod(F.abs(a), step)
+    steps = F.try_divide(F.abs(a) - rest, step).try_cast("decimal(37,0)") + F.when(rest * 2 >= step, 1).otherwise(0)
+    value = F.when((a < 0) != (b < 0), -steps).otherwise(steps).try_cast("decimal(35,0)") * unit
+    return F.when(a.isNull() | b.isNull(), F.lit(None)).when(b == 0, F.lit(0)).otherwise(value)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import exact_ratio, month_diff_31sts
+from ..functions import exact_ratio, month_diff_31sts, rounded_ratio
 from ..policy import DEFAULT_POLICY, Policy
 
 M2 = "decimal(38,2)"
@@ -25,10 +25,12 @@ def drop_early_discontinued(df: DataFrame, latest: DataFrame, p: Policy = DEFAUL
 
     A row stays only when ``NOT early_discontinued`` is TRUE: an unknown material,
     a NULL status with a short or unknown gap, or a discontinued status with no
-    date all drop the row. Carries ``sales_status``, ``status_from`` and ``unit_price``.
+    date all drop the row. Carries ``sales_status``, ``status_from``,
+    ``price``, ``price_unit`` and ``unit_price``.
     """
     snap = latest.select(
-        F.col("material").alias("_snap_material"), "sales_status", "status_from", "unit_price"
+        F.col("material").alias("_snap_material"), "sales_status", "status_from",
+        "price", "price_unit", "unit_price",
     )
     out = df.join(snap, df["material"] == snap["_snap_material"], "left")
     gap = F.datediff(F.col("status_from"), F.col("start_date"))
@@ -36,28 +38,27 @@ def drop_early_discontinued(df: DataFrame, latest: DataFrame, p: Policy = DEFAUL
     return out.where(keep).drop("_snap_material")
 
 
-def value_columns(qty: Column, sold: Column, unit_price: Column) -> dict[str, Column]:
-    """commitment_cost, cogs and committed_cogs at ``unit_price``, rounded half up to cents.
+def value_columns(qty: Column, sold: Column, price: Column, price_unit: Column) -> dict[str, Column]:
+    """commitment_cost, cogs and committed_cogs at ``price`` per ``price_unit``, rounded half up to cents.
 
-    The double unit price is taken at its decimal value and every product is
-    exact before the single rounding.
+    Quantity times price is divided by the unit last, and only the quotient is
+    rounded. A zero unit gives 0.
     """
-    price = unit_price.cast("decimal(24,12)")
     capped = F.when(sold > qty, qty).otherwise(sold)
-    return {
-        "commitment_cost": F.round(qty * price, 2).cast(M2),
-        "cogs": F.round(sold * price, 2).cast(M2),
-        "committed_cogs": F.round(capped * price, 2).cast(M2),
-    }
+
+    def value(quantity: Column) -> Column:
+        return rounded_ratio(F.try_multiply(quantity, price), price_unit.cast("decimal(10,0)")).cast(M2)
+
+    return {"commitment_cost": value(qty), "cogs": value(sold), "committed_cogs": value(capped)}
 
 
 def value_commitments(attributed: DataFrame, latest: DataFrame) -> DataFrame:
-    """Value each attributed row at the newest unit price of its material."""
-    price = latest.select(F.col("material").alias("_p_material"), "unit_price")
+    """Value each attributed row at the newest price of its material."""
+    price = latest.select(F.col("material").alias("_p_material"), "price", "price_unit")
     out = attributed.join(price, attributed["material"] == price["_p_material"], "left")
     return out.withColumns(
-        value_columns(F.col("qty"), F.col("sold_qty"), F.col("unit_price"))
-    ).drop("_p_material")
+        value_columns(F.col("qty"), F.col("sold_qty"), F.col("price"), F.col("price_unit"))
+    ).drop("_p_material", "price", "price_unit")
 
 
 def attainment_expr(sold: Column, missed: Column, expected_total: Column) -> Column:

@@ -128,7 +128,7 @@ def commitment_report(src: Sources, as_of, p: Policy = DEFAULT_POLICY) -> DataFr
     latest = latest_snapshot(src.material_snapshots, p)
     kept = drop_early_discontinued(attributed, latest, p)
     df = enrich_item(kept, src.material_catalog)
-    df = df.withColumns(value_columns(F.col("qty"), F.col("sold_qty"), F.col("unit_price")))
+    df = df.withColumns(value_columns(F.col("qty"), F.col("sold_qty"), F.col("price"), F.col("price_unit")))
     df = df.withColumn(
         "attainment", attainment_expr(F.col("sold_qty"), F.col("missed_qty"), F.col("expected_total"))
     )

@@ -316,3 +316,18 @@ def test_order_rollup_filters(spark):
     ])
     rows = {r.order_id: r.qty for r in sales.order_rollup(lines, D(2024, 7, 1)).collect()}
     assert rows == {"a": Decimal(3), "e": None}
+
+
+def test_values_are_rounded_once_from_the_exact_quotient(spark):
+    rows = [
+        ("15", "2375.70", 100, "356.36"), ("-15", "2375.70", 100, "-356.36"), ("0.001", "499.96", 100, "0.00"),
+        ("0.001", "5.00", 1, "0.01"), ("10", "1.00", 3, "3.33"), ("5", "9.99", 0, "0.00"), ("5", "9.99", None, None), (None, "1.00", 1, None),
+    ]
+    data = [(i, q and Decimal(q), Decimal(p), u) for i, (q, p, u, _) in enumerate(rows)]
+    df = spark.createDataFrame(data, "i int, qty decimal(18,3), price decimal(18,2), unit int")
+    sold = F.col("qty").cast("decimal(38,3)")
+    out = df.withColumns(scoring.value_columns(F.col("qty"), sold, F.col("price"), F.col("unit"))).orderBy("i").collect()
+    want = [w and Decimal(w) for *_, w in rows]
+    assert [r.commitment_cost for r in out] == want
+    assert [r.cogs for r in out] == want
+    assert [r.committed_cogs for r in out] == want

@@ -9,17 +9,18 @@ A direct interval join would pair every commitment with every order line of
 its key, which on a hot material is commitments x lines in one task. Instead:
 
 1. Commitments are reduced to distinct *windows* (level, material, key, start, end).
-2. Sales are reduced to one row per key and day, with running totals per key
-   in date order. A window's sums are then two look-ups: the running total at
-   its end minus the running total on the day before its start. The look-up is
-   a window function over the day rows plus two probe rows per window,
-   partitioned by key; a key holds at most one row per day with sales plus two
-   per distinct window, however many order lines it has.
+2. Sales are reduced to days per key, with running totals from the newest day
+   back. A window's sums are then two look-ups: the total from its start on
+   minus the total after its end. The look-up is a window function over the
+   day rows plus two probe rows per window, partitioned by key, however many
+   order lines the key has.
 3. Distinct orders: each (order, day) occurrence counts once; an order seen on
    several days within a window is corrected by subtracting occurrences whose
    previous day for the same order also lies within the window. These pairs of
-   days are counted per key first, and each window then looks up how many lie
-   inside it (see ``pairs_inside``).
+   days are counted per key first. The days up to a window's end are a few
+   blocks, each of a power of two days, and a pair is listed in the blocks that
+   hold its later day. So a window adds up, for its own blocks, the pairs that
+   begin at its start or later: again a running total, now per block.
 
 Lines are only gathered by order and day, never by key: rows of one key meet
 after they have been reduced to days or pairs of days.
@@ -40,6 +41,8 @@ WINDOW_KEY = KEY3 + ["start_date", "end_date"]
 MEASURES = ["sold", "missed", "occ"]
 #: Days since the year 1 fit into so many bits up to the year 9999.
 DAY_BITS = 22
+#: Rows of the table that marks which keys are in use (see ``on_likely_keys``).
+MARK_WORDS = 1 << 17
 
 
 def match_key() -> Column:
@@ -87,119 +90,90 @@ def attribution_windows(keyed: DataFrame) -> DataFrame:
     )
 
 
-def _occurrences(sales: DataFrame) -> DataFrame:
-    """One row per key, day and order (NULL order ids kept for the sums)."""
-    return sales.groupBy(*KEY3, "order_date", "order_id").agg(
-        F.sum("sold").alias("sold"), F.sum("missed").alias("missed")
-    )
+def on_likely_keys(sales: DataFrame, windows: DataFrame) -> DataFrame:
+    """``sales`` without most of the rows whose key has no window; none of the others is lost.
 
+    Each key sets one bit in a table of at most ``MARK_WORDS`` rows, whatever
+    the number of keys, which all tasks get. So lines that no commitment asks
+    for are left out before the first shuffle, and no key gathers its lines.
+    """
+    key = F.xxhash64(*KEY3)
+    word = F.pmod(key, F.lit(MARK_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(key, 58).cast("int")).alias("_mark")
+    marks = windows.select(word, bit).groupBy("_word").agg(F.bit_or("_mark").alias("_marks"))
+    likely = sales.select("*", word, bit).join(F.broadcast(marks), "_word")
+    return likely.where(F.col("_marks").bitwiseAND(F.col("_mark")) != 0).select(*sales.columns)
 
-def daily_totals(occurrences: DataFrame) -> DataFrame:
-    """Per key and day: sold, missed and the number of (order, day) occurrences."""
-    return occurrences.groupBy(*KEY3, "order_date").agg(
-        F.sum("sold").alias("sold"),
-        F.sum("missed").alias("missed"),
-        F.count("order_id").alias("occ"),
-    )
 
+def days_of_orders(sales: DataFrame) -> DataFrame:
+    """Sales per key, day and previous day on which the same orders had lines (NULL for their first day).
 
-def repeat_occurrences(occurrences: DataFrame) -> DataFrame:
-    """Occurrences of an order on a later day than another occurrence of it, with that previous day."""
-    w = Window.partitionBy(*KEY3, "order_id").orderBy("order_date")
-    return (
-        occurrences.where(F.col("order_id").isNotNull())
-        .select(*KEY3, "order_date", F.lag("order_date").over(w).alias("prev_date"))
-        .where(F.col("prev_date").isNotNull())
+    ``occ`` counts the orders. NULL order ids count for the quantities only.
+    """
+    by_order = Window.partitionBy(*KEY3, "order_id").orderBy("order_date")
+    occurrences = sales.groupBy(*KEY3, "order_date", "order_id").agg(
+        F.sum("sold").alias("sold"), F.sum("missed").alias("missed")
+    )
+    previous = F.when(F.col("order_id").isNotNull(), F.lag("order_date").over(by_order))
+    return occurrences.withColumn("prev_date", previous).groupBy(*KEY3, "order_date", "prev_date").agg(
+        F.sum("sold").alias("sold"), F.sum("missed").alias("missed"), F.count("order_id").alias("occ")
     )
 
 
-def pairs_inside(windows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """How many of its key's pairs of days each window contains: one or more rows ``n`` to add up.
+def _day_number(day: str) -> Column:
+    return F.datediff(day, F.lit("0001-01-01").cast("date"))
 
-    ``pairs`` has KEY3, ``prev_date``, ``order_date`` (the later day) and ``n``.
-    The days up to a window's end are a few blocks, each of a power of two days.
-    A pair is listed in the blocks that hold its later day, so a window adds up,
-    for its own blocks, the pairs that begin at its start or later: a running
-    total per block. Neither windows nor pairs are matched one by one.
-    """
-    block = [*KEY3, "_bit", "_block"]
-    bits = f"sequence(0, {DAY_BITS - 1})"
-    listed = pairs.withColumn("_day", F.datediff("order_date", F.lit("0001-01-01").cast("date"))).select(
-        *KEY3, "_day", F.explode(F.expr(f"filter({bits}, b -> shiftright(_day, b) % 2 = 0)")).alias("_bit"),
-        F.col("prev_date").alias("_from"), "n",
-    ).select(
-        *block[:-1], F.expr("shiftright(_day, _bit)").alias("_block"), "_from", "n", F.lit(0).alias("_kind"),
-        F.lit(None).cast("date").alias("start_date"), F.lit(None).cast("date").alias("end_date"),
-    )
-    asked = windows.join(pairs.select(*KEY3).distinct(), KEY3, "left_semi").withColumn(
-        "_days", F.datediff("end_date", F.lit("0001-01-01").cast("date")) + 1
-    ).select(
-        *WINDOW_KEY, "_days", F.explode(F.expr(f"filter({bits}, b -> shiftright(_days, b) % 2 = 1)")).alias("_bit"),
-    ).select(
-        *block[:-1], F.expr("shiftright(_days, _bit) - 1").alias("_block"), F.col("start_date").alias("_from"),
-        F.lit(0).cast("bigint").alias("n"), F.lit(1).alias("_kind"), "start_date", "end_date",
+
+def _listed_sales(days: DataFrame) -> DataFrame:
+    """Rows to add up: each day's sales in list -1, each pair of days in the lists of the blocks that hold its later day."""
+    measures = "sold, missed, occ"
+    return days.withColumn("_day", _day_number("order_date")).selectExpr(
+        *KEY3,
+        f"""inline(concat(
+            array(struct(-1 AS _bit, 0 AS _block, order_date AS _from, {measures})),
+            if(prev_date IS NULL, array(), transform(
+                filter(sequence(0, {DAY_BITS - 1}), b -> shiftright(_day, b) % 2 = 0),
+                b -> struct(b AS _bit, shiftright(_day, b) AS _block, prev_date AS _from,
+                            CAST(NULL AS decimal(38,3)) AS sold, CAST(NULL AS decimal(38,3)) AS missed, occ)))))""",
     )
-    w = (
-        Window.partitionBy(*block)
-        .orderBy(F.col("_from").desc(), "_kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _probes(windows: DataFrame) -> DataFrame:
+    """What each window looks up: all sales from its start on (+1), those after its end (-1), and the pairs of days inside it (-1)."""
+    return windows.withColumn("_days", _day_number("end_date") + 1).selectExpr(
+        *WINDOW_KEY,
+        f"""inline(concat(
+            array(struct(-1 AS _bit, 0 AS _block, start_date AS _from, 1 AS _sign),
+                  struct(-1 AS _bit, 0 AS _block, date_add(end_date, 1) AS _from, -1 AS _sign)),
+            transform(filter(sequence(0, {DAY_BITS - 1}), b -> shiftright(_days, b) % 2 = 1),
+                b -> struct(b AS _bit, shiftright(_days, b) - 1 AS _block, start_date AS _from, -1 AS _sign))))""",
     )
-    return listed.unionByName(asked).select(*WINDOW_KEY, "_kind", F.sum("n").over(w).alias("n")).where(
-        "_kind = 1 AND n > 0"
-    ).drop("_kind")
 
 
 def window_measures(windows: DataFrame, rollup: DataFrame, levels: list[str] | None = None) -> DataFrame:
     """Exact sold, missed and distinct-order measures per window (see the module docstring).
 
-    Every window contributes two signed probe rows (its end, +1, and the day
-    before its start, -1) to the running-total window function; each repeat
-    occurrence inside a window contributes -1 order. One aggregation over the
-    signed rows gives the measures, so the look-ups need no joins. ``levels``
-    names the sale levels of the windows, if not all.
+    Sales and look-ups are dealt to lists, and a running total from the newest
+    day back answers all look-ups of a list in one pass. One aggregation over
+    the signed answers gives the measures. ``levels`` names the sale levels of
+    the windows, if not all.
     """
-    keys = windows.select(*KEY3).distinct()
-    occ = _occurrences(sales_by_level(rollup, levels))
-    daily = daily_totals(occ).join(keys, KEY3, "left_semi")
-
-    none_date = F.lit(None).cast("date")
-    data = daily.select(
-        *KEY3, F.col("order_date").alias("_d"), F.lit(0).alias("_kind"), *MEASURES,
-        none_date.alias("start_date"), none_date.alias("end_date"), F.lit(None).cast("int").alias("_sign"),
-    )
-    null_measures = [
-        F.lit(None).cast(t).alias(m) for m, t in zip(MEASURES, ["decimal(28,3)", "decimal(28,3)", "bigint"])
-    ]
-    probes = windows.select(
-        *KEY3, F.col("end_date").alias("_d"), F.lit(1).alias("_kind"), *null_measures,
-        "start_date", "end_date", F.lit(1).alias("_sign"),
-    ).unionByName(windows.select(
-        *KEY3, F.date_sub(F.col("start_date"), 1).alias("_d"), F.lit(1).alias("_kind"), *null_measures,
-        "start_date", "end_date", F.lit(-1).alias("_sign"),
-    ))
-    w = (
-        Window.partitionBy(*KEY3)
-        .orderBy("_d", "_kind")
+    sales = on_likely_keys(sales_by_level(rollup, levels), windows)
+    listed = _listed_sales(days_of_orders(sales))
+    rows = listed.unionByName(_probes(windows), allowMissingColumns=True)
+    so_far = (
+        Window.partitionBy(*KEY3, "_bit", "_block")
+        .orderBy(F.col("_from").desc(), F.col("_sign").isNotNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    looked_up = data.unionByName(probes).select(
-        *WINDOW_KEY, "_kind", "_sign",
-        *[F.coalesce(F.sum(m).over(w), F.lit(0)).alias("c_" + m) for m in MEASURES],
-    ).where(F.col("_kind") == 1).select(
-        *WINDOW_KEY, *[(F.col("c_" + m) * F.col("_sign")).alias(m) for m in MEASURES]
-    )
-
-    pairs = repeat_occurrences(occ).groupBy(*KEY3, "prev_date", "order_date").agg(F.count(F.lit(1)).alias("n"))
-    repeats = pairs_inside(windows, pairs.join(keys, KEY3, "left_semi")).select(
-        *WINDOW_KEY,
-        F.lit(0).cast("decimal(38,3)").alias("sold"), F.lit(0).cast("decimal(38,3)").alias("missed"),
-        (-F.col("n")).alias("occ"),
+    answers = rows.select(*WINDOW_KEY, "_bit", "_sign", *[F.sum(m).over(so_far).alias(m) for m in MEASURES]).where(
+        F.col("_sign").isNotNull() & ((F.col("_bit") < 0) | (F.col("occ") > 0))
     )
-    signed = looked_up.unionByName(repeats)
-    return signed.groupBy(*WINDOW_KEY).agg(
-        F.sum("sold").cast(Q38).alias("w_sold"),
-        F.sum("missed").cast(Q38).alias("w_missed"),
-        F.sum("occ").cast("bigint").alias("w_orders"),
+    total = lambda m: F.coalesce(F.sum(F.col(m) * F.col("_sign")), F.lit(0))
+    return answers.groupBy(*WINDOW_KEY).agg(
+        total("sold").cast(Q38).alias("w_sold"),
+        total("missed").cast(Q38).alias("w_missed"),
+        total("occ").cast("bigint").alias("w_orders"),
     )
 
 
@@ -273,7 +247,7 @@ def monthly_window_measures(windows: DataFrame, rollup: DataFrame) -> DataFrame:
     months without sales.
     """
     keys = windows.select(*KEY3).distinct()
-    daily = sales_by_level(rollup).groupBy(*KEY3, "order_date").agg(
+    daily = on_likely_keys(sales_by_level(rollup), windows).groupBy(*KEY3, "order_date").agg(
         F.sum("sold").alias("sold"), F.sum("missed").alias("missed")
     ).join(keys, KEY3, "left_semi")
     monthly = daily.groupBy(*KEY3, F.trunc("order_date", "month").alias("month")).agg(

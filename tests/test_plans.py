@@ -56,6 +56,6 @@ def test_lines_of_a_key_are_never_gathered(spark):
         text = formatted(spark, jobs.attribute_sales_job(spark, data_dir("sf0.001")))
     finally:
         spark.conf.set(setting, before)
-    by_key = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(sale_level#\d+, material#\d+, match_key#\d+, \d+\)", text)
+    by_key = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(sale_level#\d+, material#\d+, match_key#\d+(?:, _bit#\d+, _block#\d+)?, \d+\)", text)
     assert by_key
     assert not [columns for columns in by_key if "order_id" in columns]

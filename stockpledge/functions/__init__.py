@@ -5,7 +5,7 @@ work with ANSI mode on (no expression here can raise on bad input).
 """
 
 from .dates import month_diff, month_diff_31sts, parse_yyyymmdd
-from .numeric import div0, exact_ratio, rounded_ratio
+from .numeric import div0, exact_ratio, rounded_product, rounded_ratio
 from .notes import note_field, separator_count, to_whole_number
 
 __all__ = [
@@ -15,6 +15,7 @@ __all__ = [
     "month_diff_31sts",
     "note_field",
     "parse_yyyymmdd",
+    "rounded_product",
     "rounded_ratio",
     "separator_count",
     "to_whole_number",

@@ -42,5 +42,20 @@ def rounded_ratio(a: Column, b: Column, places: int = 2) -> Column:
     step = F.abs(b) * unit
     rest = F.try_mod(F.abs(a), step)
     steps = F.try_divide(F.abs(a) - rest, step).try_cast("decimal(37,0)") + F.when(rest * 2 >= step, 1).otherwise(0)
-    value = F.when((a < 0) != (b < 0), -steps).otherwise(steps).try_cast("decimal(35,0)") * unit
+    value = F.when((a < 0) != (b < 0), -steps).otherwise(steps).try_cast(f"decimal({37 - places},0)") * unit
     return F.when(a.isNull() | b.isNull(), F.lit(None)).when(b == 0, F.lit(0)).otherwise(value)
+
+
+def rounded_product(quantity: Column, price: Column) -> Column:
+    """``quantity`` (3 places) times ``price`` (a double, taken at its written digits), rounded once to cents.
+
+    Half a cent is rounded away from zero. That depends on no digit after the
+    third place, so the product is cut there: the price's whole part and its
+    fraction are multiplied apart, each within a decimal's digits.
+    """
+    amount = F.abs(quantity).try_cast("decimal(17,3)")
+    exact = F.abs(price.try_cast("decimal(38,20)"))
+    whole = F.floor(exact).cast("decimal(18,0)")
+    part = F.floor(amount * (exact - whole).cast("decimal(20,20)"), F.lit(3))
+    value = F.round(amount * whole + part, 2).cast("decimal(38,2)")
+    return F.when((quantity < 0) != (price < 0), -value).otherwise(value)

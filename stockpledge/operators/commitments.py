@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from ..functions import (
     div0,
     month_diff,
+    month_diff_31sts,
     note_field,
     parse_yyyymmdd,
+    rounded_ratio,
     separator_count,
     to_whole_number,
 )
@@ -135,14 +137,17 @@ def expected_sales(df: DataFrame) -> DataFrame:
     """Add ``expected_total`` over the whole life and ``expected_to_date``.
 
     Uses the unrounded month difference for the whole life, so a life of
-    1 month and 1 day at 100 a month expects 103.
+    1 month and 1 day at 100 a month expects 103. The difference is a whole
+    number of 31sts of a month, so all is computed in integers.
     """
-    life = month_diff(F.col("end_date"), F.col("start_date"))
-    mf = F.col("monthly_forecast").cast("double")
+    life = month_diff_31sts(F.col("end_date"), F.col("start_date")).cast("decimal(10,0)")
+    months = F.col("months_active").cast("decimal(10,0)")
+    monthly = F.col("monthly_forecast")
+    total = rounded_ratio(F.try_multiply(monthly, life), F.lit(31).cast("decimal(10,0)"), places=0)
     return df.withColumns(
         {
-            "expected_total": F.round(life * mf, 0).cast("decimal(38,0)"),
-            "expected_to_date": F.round(F.col("months_active") * mf, 0).cast("decimal(38,0)"),
+            "expected_total": total.cast("decimal(38,0)"),
+            "expected_to_date": F.try_multiply(monthly, months).cast("decimal(38,0)"),
         }
     )
 

@@ -258,11 +258,11 @@ def test_performance_rank_zero_sales_first(spark):
 
 def test_value_commitments_caps_at_qty(spark):
     df = spark.createDataFrame(
-        [(Decimal(50), Decimal(54), 2.5), (Decimal(50), Decimal(10), 2.5), (None, Decimal(10), 2.5),
-         (Decimal(3), Decimal(1), None), (Decimal(1), Decimal(1), 1.235)],
-        "qty decimal(18,3), sold decimal(38,3), p double",
+        [(Decimal(50), Decimal(54), Decimal(25), 10), (Decimal(50), Decimal(10), Decimal(25), 10),
+         (None, Decimal(10), Decimal(25), 10), (Decimal(3), Decimal(1), None, 1), (Decimal(1), Decimal(1), Decimal(1235), 1000)],
+        "qty decimal(18,3), sold decimal(38,3), price decimal(18,2), price_unit int",
     )
-    cols = scoring.value_columns(F.col("qty"), F.col("sold"), F.col("p"))
+    cols = scoring.value_columns(F.col("qty"), F.col("sold"), F.col("price"), F.col("price_unit"))
     rows = df.select(*[c.alias(n) for n, c in cols.items()]).collect()
     assert [tuple(r) for r in rows] == [
         (Decimal("125.00"), Decimal("135.00"), Decimal("125.00")),

@@ -562,6 +562,20 @@ def commitment_version_changes_job(spark, tables_dir):
     return history.commitment_version_changes(load_sources(spark, tables_dir).commitments)
 
 
+def committed_value_by_week_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
+    """Per snapshot week and plant: stock committed as recorded then, valued at that week's prices."""
+    src = load_sources(spark, tables_dir)
+    return history.committed_value_by_week(src.commitments, src.material_snapshots, p)
+
+
+def stock_transfer_plan_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Transfers of surplus stock to plants whose active commitments lack it."""
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    current = history.merge_commitment_versions(None, src.commitments)
+    scoped = commitments.scope_commitments(commitments.parse_validity_dates(current), as_of, p)
+    return supply.stock_transfers(scoped.where(F.col("status") == p.active_status), src.stock_positions, p)
+
+
 def merge_commitment_versions_job(spark, tables_dir, path: str | None = None):
     """Fold every commitments row into the current-state table at ``path`` and return the table.
 
@@ -693,4 +707,4 @@ def order_qty_anomalies_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
 def zero_sales_risk_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
     """Active commitments of the report scored by their learned chance of ending with zero sales."""
     src, as_of = _ctx(spark, tables_dir, as_of)
-    return risk.zero_sales_risk(_report(src, as_of, p), as_of)
+    return risk.zero_sales_risk(_report(src, as_of, p), sales.monthly_material_sales(src.order_lines, p), as_of)

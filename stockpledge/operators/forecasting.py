@@ -60,37 +60,36 @@ def demand_forecast(monthly: DataFrame, as_of, horizon: int = 3,
     )
 
 
-def order_qty_anomalies(order_lines: DataFrame, p: Policy = DEFAULT_POLICY, min_lines: int = 8,
+def order_qty_anomalies(order_lines: DataFrame, p: Policy = DEFAULT_POLICY, prior_lines: float = 8.0,
                         fence: float = 3.0, accuracy: int = 1000) -> DataFrame:
     """Unrejected order lines whose quantity is unusual for their material and account.
 
-    The baseline of a (material, account) pair with at least ``min_lines``
-    lines is its own quartiles; otherwise the material's. A line is flagged
-    when its quantity is not positive, or lies more than ``fence`` times the
-    interquartile range (at least one unit) beyond the quartiles. Quartiles
+    The baseline blends the quartiles of the (material, account) pair with the
+    material's. The pair's share, ``account_share``, is ``n / (n + prior_lines)``
+    for ``n`` lines, so it grows with what is known of the account. A line is
+    flagged when its quantity is not positive, or lies more than ``fence`` times
+    the interquartile range (at least one unit) beyond the quartiles. Quartiles
     come from mergeable approximate-percentile sketches per key.
     """
     lines = unrejected_sales(order_lines, p).where(F.col("qty").isNotNull())
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
 
-    def quartiles(keys):
-        return lines.groupBy(*keys).agg(
-            F.percentile_approx("qty", probs, accuracy).alias("_q"), F.count(F.lit(1)).alias("_n")
-        )
+    def quartiles(keys, name):
+        found = F.percentile_approx(F.col("qty").cast("double"), probs, accuracy)
+        return lines.groupBy(*keys).agg(found.alias(name), F.count(F.lit(1)).alias("_n"))
+
+    material = quartiles(["material"], "_of_material").drop("_n")
+    joined = lines.join(material, "material", "left").join(
+        quartiles(["material", "account"], "_of_account"), ["material", "account"], "left"
+    ).withColumn("account_share", F.coalesce(F.col("_n") / (F.col("_n") + F.lit(prior_lines)), F.lit(0.0)))
+
+    def blended(i):
+        general = F.col("_of_material")[i]
+        return general + F.col("account_share") * (F.coalesce(F.col("_of_account")[i], general) - general)
 
-    pair = quartiles(["material", "account"]).where(F.col("_n") >= min_lines).select(
-        "material", "account", F.col("_q").alias("_pq"), F.col("_n").alias("_pn")
-    )
-    mat = quartiles(["material"]).select("material", F.col("_q").alias("_mq"), F.col("_n").alias("_mn"))
-    joined = lines.join(mat, "material", "left").join(
-        pair, (lines["material"] == pair["material"]) & (lines["account"] == pair["account"]), "left"
-    ).drop(pair["material"]).drop(pair["account"])
-    use_pair = F.col("_pq").isNotNull()
-    q = F.when(use_pair, F.col("_pq")).otherwise(F.col("_mq"))
     out = joined.select(
-        "order_id", "material", "account", "plant", "order_date", "qty",
-        F.when(use_pair, F.lit("ACCOUNT")).otherwise(F.lit("MATERIAL")).alias("baseline"),
-        q[0].cast("double").alias("q1"), q[1].cast("double").alias("median"), q[2].cast("double").alias("q3"),
+        "order_id", "material", "account", "plant", "order_date", "qty", "account_share",
+        blended(0).alias("q1"), blended(1).alias("median"), blended(2).alias("q3"),
     )
     scale = F.greatest(F.col("q3") - F.col("q1"), F.lit(1.0))
     qty = F.col("qty").cast("double")

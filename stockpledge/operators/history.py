@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import rounded_ratio
 from ..policy import DEFAULT_POLICY, Policy
-from .commitments import COMMITMENT_COLUMNS
+from .commitments import COMMITMENT_COLUMNS, parse_validity_dates, scope_commitments
 from .dimensions import unit_price
 
 
@@ -104,8 +105,10 @@ def commitment_version_changes(commitments: DataFrame) -> DataFrame:
     return out.where(F.col("changed_from").isNotNull())
 
 
-def merge_commitment_versions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Current state per commitment id after applying ``batch`` to ``current``.
+def merge_commitment_versions(
+    current: DataFrame | None, batch: DataFrame, by: tuple[str, ...] | list[str] = ("commitment_id",)
+) -> DataFrame:
+    """Current state per commitment id (or other key ``by``) after applying ``batch`` to ``current``.
 
     The version recorded last wins; ties on ``changed_at`` go to the greatest
     row comparing the 13 columns in order (NULL lowest). This is a ``max`` of a
@@ -118,5 +121,39 @@ def merge_commitment_versions(current: DataFrame | None, batch: DataFrame) -> Da
     if current is not None:
         rows = current.select(*COMMITMENT_COLUMNS).unionByName(rows)
     order = [F.col("changed_at").alias("_recorded")] + [F.col(c) for c in COMMITMENT_COLUMNS]
-    latest = rows.groupBy("commitment_id").agg(F.max(F.struct(*order)).alias("_v"))
+    latest = rows.groupBy(*by).agg(F.max(F.struct(*order)).alias("_v"))
     return latest.select(*[F.col("_v." + c).alias(c) for c in COMMITMENT_COLUMNS])
+
+
+def committed_value_by_week(commitments: DataFrame, snapshots: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per snapshot week and plant: commitments in force as recorded then, their quantity and their cost at that week's price.
+
+    A version counts from the first week after it was recorded (weeks begin at
+    00:00 UTC) until the week in which a newer one counts. ``unpriced`` counts
+    commitments without a cost. The weeks, few in any table, go to each version
+    as one array, so only the weeks in which it is in force become rows.
+    """
+    versions = merge_commitment_versions(None, commitments.where("changed_at IS NOT NULL"), by=["commitment_id", "changed_at"])
+    newer = F.lead("changed_at").over(Window.partitionBy("commitment_id").orderBy("changed_at"))
+    versions = parse_validity_dates(versions.withColumn("_until", newer))
+    weeks = snapshots.agg(F.collect_set("snapshot_week")).scalar()
+
+    def counts(week):
+        begins = F.unix_date(week).cast("bigint") * 86_400_000_000
+        return (
+            (F.unix_micros("changed_at") < begins)
+            & (F.col("_until").isNull() | (F.unix_micros("_until") >= begins))
+            & F.col("start_date").isNotNull() & (F.col("start_date") <= week) & (F.col("end_date") >= week)
+        )
+
+    weekly = versions.withColumn("_weeks", weeks).withColumn("snapshot_week", F.explode(F.filter("_weeks", counts)))
+    in_force = scope_commitments(weekly, F.col("snapshot_week"), p).select("snapshot_week", "plant", "material", "qty")
+    prices = snapshots.where(F.col("sales_org") == p.sales_org).select("snapshot_week", "material", "price", "price_unit").distinct()
+    cost = rounded_ratio(F.try_multiply("qty", "price"), F.col("price_unit").cast("decimal(10,0)")).cast("decimal(38,2)")
+    total = lambda c, kind: F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c)
+    return in_force.join(prices, ["snapshot_week", "material"], "left").withColumn("commitment_cost", cost).groupBy(
+        "snapshot_week", "plant"
+    ).agg(
+        F.count(F.lit(1)).alias("commitments"), total("qty", "decimal(38,3)"), total("commitment_cost", "decimal(38,2)"),
+        F.count_if(F.col("commitment_cost").isNull()).alias("unpriced"),
+    )

@@ -7,10 +7,10 @@ only one row per material crosses the join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import exact_ratio
+from ..functions import exact_ratio, rounded_product
 from ..policy import DEFAULT_POLICY, Policy
 from .commitments import as_date
 from .sales import eligible_sales
@@ -120,10 +120,9 @@ def excess_stock_value(position: DataFrame, latest: DataFrame) -> DataFrame:
     excess = position.where(F.col("excess_flag") == "EXCESS").select("material", "network_available")
     price = latest.select(F.col("material").alias("_p_material"), "unit_price")
     out = excess.join(price, excess["material"] == price["_p_material"], "left")
-    value = F.col("network_available") * F.col("unit_price").cast("decimal(24,12)")
     return out.select(
         "material", "network_available", "unit_price",
-        F.round(value, 2).cast("decimal(38,2)").alias("excess_value"),
+        rounded_product(F.col("network_available"), F.col("unit_price")).alias("excess_value"),
     )
 
 
@@ -143,3 +142,33 @@ def supply_position(df: DataFrame, network: DataFrame, trailing: DataFrame) -> D
             "trailing_orders": F.coalesce(F.col("_to"), F.lit(0)).cast("bigint"),
         }
     ).drop("_n_material", "_d_material", "_net", "_tq", "_to")
+
+
+def stock_transfers(needs: DataFrame, stock: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Which domestic plants send surplus stock of a material to which plants that lack it.
+
+    ``needs`` has ``material``, ``plant`` and the committed ``qty``. A plant's
+    balance is its available stock (repeated rows once, 0 if a term is NULL)
+    less its need. Plants with a surplus stand in line, largest first, and so do
+    those with a shortage; the first giver supplies the first receiver until one
+    of them is done. On a running total of each line, a transfer is the overlap
+    of a giver's stretch with a receiver's. Both lines hold one row per plant.
+    """
+    avail = F.coalesce(_available(F.col("on_hand"), F.col("open_orders"), F.col("open_deliveries")), F.lit(0))
+    have = stock.where(F.col("plant").startswith(p.plant_prefix)).distinct().select("material", "plant", avail.alias("change"))
+    lack = needs.select("material", "plant", (-F.coalesce("qty", F.lit(0))).alias("change"))
+    balance = have.union(lack).groupBy("material", "plant").agg(F.sum("change").cast(Q38).alias("balance"))
+
+    def line(sign: int, side: str) -> DataFrame:
+        rows = balance.select("material", "plant", (F.col("balance") * sign).cast(Q38).alias("amount")).where("amount > 0")
+        end = F.sum("amount").over(Window.partitionBy("material").orderBy(F.col("amount").desc(), "plant"))
+        return rows.select(
+            F.col("material").alias(f"{side}_material"), F.col("plant").alias(f"{side}_plant"),
+            (end - F.col("amount")).alias(f"{side}_start"), end.alias(f"{side}_end"),
+        )
+
+    pairs = line(1, "from").join(line(-1, "to"), F.col("from_material").eqNullSafe(F.col("to_material")))
+    moved = F.least("from_end", "to_end") - F.greatest("from_start", "to_start")
+    return pairs.select(
+        F.col("from_material").alias("material"), "from_plant", "to_plant", moved.cast(Q38).alias("transfer_qty")
+    ).where("transfer_qty > 0")

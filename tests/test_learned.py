@@ -1,6 +1,5 @@
 """Learned jobs: exactness on made-up series, held-out accuracy on the shared tables."""
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -51,15 +50,25 @@ def test_order_qty_anomalies_flags_made_up_outliers(spark):
         order_line(order_id="fewbig", account="C2", qty=300),
     ]
     out = forecasting.order_qty_anomalies(frame(spark, "order_lines", lines)).collect()
-    got = {r.order_id: (r.reason, r.baseline) for r in out}
-    assert got == {"big": ("HIGH", "ACCOUNT"), "neg": ("NON_POSITIVE", "ACCOUNT"), "fewbig": ("HIGH", "MATERIAL")}
+    got = {r.order_id: (r.reason, r.account_share) for r in out}
+    assert got == {"big": ("HIGH", 22 / 30), "neg": ("NON_POSITIVE", 22 / 30), "fewbig": ("HIGH", 2 / 10)}
 
 
 def test_zero_sales_risk_held_out_auc(spark):
     report = jobs.commitment_report_job(spark, data_dir("sf0.01"))
-    auc, n_train, n_test = risk.held_out_auc(report, jobs.DEFAULT_AS_OF)
+    monthly = sales.monthly_material_sales(spark.read.parquet(f"{data_dir('sf0.01')}/order_lines.parquet"))
+    auc, n_train, n_test = risk.held_out_auc(report, monthly, jobs.DEFAULT_AS_OF)
     assert n_train > 100 and n_test > 50
     assert auc > 0.55
-    scored = risk.zero_sales_risk(report, jobs.DEFAULT_AS_OF).collect()
+    scored = risk.zero_sales_risk(report, monthly, jobs.DEFAULT_AS_OF).collect()
     assert scored and all(0.0 <= r.zero_sales_probability <= 1.0 for r in scored)
-    assert all(r.end_date >= dt.date(2026, 12, 1) for r in scored)
+    assert len(scored) == report.where("status = 'Active'").count()
+
+
+def test_prior_sales_are_those_of_the_year_before_the_start(spark):
+    months = [("M", D(2024, 1, 1), Decimal(1)), ("M", D(2024, 2, 1), Decimal(2)), ("M", D(2025, 1, 1), Decimal(4)),
+              ("M", D(2025, 2, 1), Decimal(8)), ("N", D(2025, 1, 1), Decimal(16))]
+    monthly = spark.createDataFrame(months, "material string, month date, sold_qty decimal(38,3)")
+    starts = spark.createDataFrame([("M", D(2025, 2, 20)), ("M", None), ("O", D(2025, 2, 20))], "material string, start_date date")
+    rows = risk.prior_sales(starts, monthly).collect()
+    assert [(r.material, r.prior_qty, r.prior_months) for r in rows] == [("M", Decimal(6), 2.0)]

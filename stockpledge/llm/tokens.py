@@ -24,7 +24,7 @@ WORDS_REMEMBERED = 700_000
 LONGEST_REMEMBERED = 64
 PLAIN_LETTERS = re.compile("[a-zß-öø-ÿ]+")
 PLAIN_MARKS = b".,!#$%&*|?;:"
-END = 256
+LAST = 256
 
 
 def tokenizer_file(name: str) -> str:
@@ -104,8 +104,9 @@ class WordIds(WordMemo):
 class PieceCounter(WordMemo):
     """How many pieces greedy longest match cuts each word into, read off an automaton in one pass.
 
-    The vocabulary's pieces form a trie over bytes, with one more symbol for the
-    end of a part. Where no child fits the next symbol, greedy matching would
+    The vocabulary's pieces form a trie over bytes. The last byte of a part is a
+    symbol of its own, ``LAST`` above the plain one, so no match can reach the
+    end of a part and leave its mark over. Where no child fits the next symbol, greedy matching would
     cut off the longest piece so far and go on behind it. ``fail`` has the state
     that this leads to and ``popped`` the number of pieces cut off on the way,
     so counts add up without any piece being built.
@@ -117,9 +118,15 @@ class PieceCounter(WordMemo):
         for piece in self.tokenizer.get_vocab(with_added_tokens=False):
             stem = piece.removesuffix("</w>")
             if stem and all(c in self.letters for c in stem):
-                pieces.append([self.letters[c] for c in stem] + [END] * (stem != piece))
+                pieces.append(self.symbols(stem, stem != piece))
         self.build(pieces)
 
+    def symbols(self, letters: str, ends: bool = True) -> list[int]:
+        """The bytes behind the letters, the last one marked if a part ends there."""
+        codes = [self.letters[c] for c in letters]
+        codes[-1] += LAST * ends
+        return codes
+
     def build(self, pieces: list[list[int]]) -> None:
         """Fills the trie, then the links from short states to long ones."""
         self.next: list[dict[int, int]] = [{}]
@@ -151,7 +158,7 @@ class PieceCounter(WordMemo):
                     self.fail[child], self.popped[child] = self.next[back][symbol], popped
 
     def pieces(self, symbols: list[int]) -> int | None:
-        """Pieces of a word given as bytes and its end; None if greedy matching gets stuck."""
+        """Pieces of a word given as symbols; None if greedy matching gets stuck."""
         state = count = 0
         for symbol in symbols:
             while symbol not in self.next[state]:
@@ -168,8 +175,8 @@ class PieceCounter(WordMemo):
         return count
 
     def part_value(self, part: str) -> int:
-        """A part that no pieces spell counts as one."""
-        found = self.pieces([*map(self.letters.__getitem__, part), END])
+        """A part where greedy matching gets stuck, for want of a piece for some letter, counts as one."""
+        found = self.pieces(self.symbols(part))
         return 1 if found is None else found
 
     def word_value(self, word: str) -> int:
@@ -194,8 +201,9 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
 
     ``vocabulary`` is the path of a byte-level ``tokenizers`` file whose pieces
     mark word ends by ``</w>``. Its normalizer and word splitter apply; each
-    word is then cut greedily into its longest pieces. A part that no pieces
-    spell counts as one token. Null and empty texts have none.
+    word is then cut greedily into its longest pieces. A part that gets stuck, as
+    only a vocabulary without all letters allows, counts as one token. Null and
+    empty texts have none.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from stockpledge.llm.packing import bin_completion, pack_documents
 from stockpledge.llm.tokens import PieceCounter, WordIds, count_tokens, tokenizer_file
 
-from .rows import SCHEMA, odd_documents
+from .rows import SCHEMA, odd_documents, prose
 
 FILE = tokenizer_file("word_bpe_49k.json")
 TEXTS = st.lists(st.sampled_from(["The", "don't", "É.", "ß!!", "x|b", "<|endoftext|>", "'s", "12a", "İ.", "K.", "́", "dogs'.", "\x1c", " ", "a|>", " ", "\n"]) | st.text(max_size=4)).map("".join)
@@ -72,13 +72,13 @@ def test_pieces_cover_every_document_and_fit(spark):
 
 
 def greedy(part, vocabulary):
-    symbols, at, count = [*part, "</w>"], 0, 0
-    while at < len(symbols):
-        end = next((e for e in range(len(symbols), at, -1) if "".join(symbols[at:e]) in vocabulary), None)
-        if end is None:
-            return 1
-        at, count = end, count + 1
-    return count
+    symbols, pieces = [*part[:-1], part[-1] + "</w>"], []
+    while symbols:
+        end = next(e for e in range(len(symbols), 0, -1) if "".join(symbols[:e]) in vocabulary)
+        pieces.append("".join(symbols[:end]))
+        symbols = symbols[end:]
+    assert "".join(pieces) == part + "</w>"
+    return len(pieces)
 
 
 def test_piece_counts_are_those_of_greedy_longest_match(spark):
@@ -92,6 +92,15 @@ def test_piece_counts_are_those_of_greedy_longest_match(spark):
     assert count_tokens(spark.createDataFrame([], SCHEMA), FILE).count() == 0
 
 
+def test_words_of_several_pieces_count_each_piece():
+    counter = PieceCounter(FILE)
+    vocabulary, t = set(counter.tokenizer.get_vocab()), counter.tokenizer
+    assert counter["für".encode()] == 3
+    for word in ["für", "Donaudampfschifffahrtsgesellschaftskapitän", "qzxv", "naïveté", "Привет", "日本語", *prose(3000, 8).split()]:
+        parts = t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(word))
+        assert counter[word.encode()] == sum(greedy(part, vocabulary) for part, _ in parts), word
+
+
 def test_an_automaton_without_all_letters_reports_when_it_is_stuck():
     counter = PieceCounter(FILE)
     counter.build([[1], [1, 2, 3], [2], [256]])

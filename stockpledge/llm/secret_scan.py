@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from .storage import stored
 
+#: A private key from its first line to its last. Headers and text in between may have dashes, but no other key starts there.
+KEY_BLOCK = (
+    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) (?:[A-Z]+ )*PRIVATE KEY-----)[^-]*+)*+-----END (?:[A-Z]+ )*PRIVATE KEY-----)?")
 #: Kind, pattern, and the least length of the match or of its last group. Kinds sort in this order.
 RULES = (
     ("assign", r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
     ("access", r"AKIA[A-Z0-9]+", 16),
     ("hex", r"[0-9a-f]{32,}", 32),
-    ("key_block", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----(?:[^-]*-----END (?:[A-Z]+ )*PRIVATE KEY-----)?", 0),
+    ("key_block", KEY_BLOCK, 0),
     ("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0),
     ("url_login", r"(?<=://)[^\s/:@]+:[^\s/@]+(?=@)", 0),
 )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
+from .words import WORD
 
 #: Measure, bounds of a good vote and of a bad one (inclusive); between them, the rule abstains.
 RULES = {
@@ -37,15 +38,15 @@ def measured(docs: DataFrame, text_col: str = "text", keep: list[str] | None = N
     Each step is a projection of its own, so nothing is computed twice.
     """
     own = [F.col(f"`{c}`") for c in (docs.columns if keep is None else keep)]
-    text = F.regexp_replace(F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")), "[\\x09\\x0B-\\x0D]", " ")
+    text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     rows = docs.select(*own, text.alias("__text"))
-    rows = rows.select(*own, "__text", F.split("__text", "\n").alias("__lines"), F.split(F.replace("__text", F.lit("\n"), F.lit(" ")), " ").alias("__parts"))
+    rows = rows.select(*own, "__text", F.split("__text", "\n").alias("__lines"), F.split("__text", r"[\x20\x09-\x0D]").alias("__parts"))
     rows = rows.select(
         *own,
         (F.length("__text") - F.size("__parts") + 1).cast("long").alias("word_chars"),
         F.regexp_count("__text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        F.regexp_count("__text", F.lit("[A-Z]")).cast("long").alias("n_capitals"),
-        F.filter("__lines", lambda line: F.trim(line) != "").alias("__lines"),
+        F.regexp_count("__text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
+        F.filter("__lines", lambda line: line.rlike(WORD)).alias("__lines"),
         F.transform(F.array_remove("__parts", ""), lambda word: F.xxhash64(word)).alias("__words"))
     done = ["word_chars", "n_symbols", "n_capitals"]
     rows = rows.select(

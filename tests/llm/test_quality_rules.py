@@ -1,5 +1,6 @@
 import random
 import re
+import unicodedata
 from collections import Counter
 
 from stockpledge.llm.quality_rules import judged, measured
@@ -13,18 +14,21 @@ def plain_measures(text):
     often = Counter(windows)
     covered = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(8)}
     lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
-    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(covered)
+    capitals = sum(unicodedata.category(c) == "Lu" for c in text or "")
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), capitals, len(lines) - len(set(lines)), len(covered)
 
 
 def test_measures(spark):
     draw = random.Random(1)
     rows = [r for r in odd_documents() if r[0] is not None]
     rows += [(100 + i, "".join(draw.choice(["a ", "b ", "é", "# ", "\n", "\t", "cc "]) for _ in range(draw.randint(1, 300))), *rows[0][2:]) for i in range(60)]
+    lines = ["a\tb", "a b", "a b\r", "a b ", "a\x0bb", "a b", "\r", " ", "ПРИВЕТ ΚΑΛΗΜΕΡΑ Élan"]
+    rows += [(200 + i, "\n".join(draw.choices(lines, k=12)), *rows[0][2:]) for i in range(20)]
     found = measured(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(found) == len(rows)
     texts = {r[0]: r[1] for r in rows}
     for r in found:
-        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == plain_measures(texts[r.doc_id]), texts[r.doc_id]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_capitals, r.n_dup_lines, r.n_repeat_words) == plain_measures(texts[r.doc_id]), texts[r.doc_id]
 
 
 def test_rules_keep_prose_and_reject_junk(spark):

@@ -21,14 +21,14 @@ QUERIES_AT_ONCE = 8192
 LINKS = "id long, other long, distance double"
 
 
-def _matrix(vectors: pa.Array, kind: str = "<f8") -> np.ndarray:
-    return np.stack([np.frombuffer(v, kind) for v in vectors.to_pylist()])
-
-
 def _gaps(vectors: pa.Array) -> np.ndarray:
-    """Squared distances between all vectors, infinite from one to itself."""
-    x = _matrix(vectors, "<f2").astype(np.float64)
-    x -= x.mean(axis=0)
+    """Squared distances between all vectors, infinite from one to itself.
+
+    The median is taken off first: where most vectors are nearly equal, what is
+    left of them is small, and so are the rounding errors of their distances.
+    """
+    x = np.stack([np.frombuffer(v, "<f8") for v in vectors.to_pylist()])
+    x = x - np.median(x, axis=0)
     squares = (x * x).sum(axis=1)
     gaps = np.maximum(squares[:, None] + squares[None] - 2 * (x @ x.T), 0)
     np.fill_diagonal(gaps, np.inf)
@@ -78,9 +78,9 @@ def _nearest(links: DataFrame, most: int) -> DataFrame:
 def neighbour_graph(vectors: DataFrame, rounds: int = 8, degree: int = DEGREE) -> DataFrame:
     """Links from each node to about its ``degree`` nearest (``id``, ``other``, squared ``distance``), by NN-descent.
 
-    ``vectors`` has ``id`` and ``vector`` (little-endian half-precision
-    numbers). Nodes start with the nearest in a few random blocks. Each round joins links with the vectors at
-    their ends and compares every node's neighbours, in both directions, with
+    ``vectors`` has ``id`` and ``vector`` (little-endian doubles), unrounded, so
+    that nearly equal vectors keep their order. Nodes start with the nearest in
+    a few random blocks. Each round joins links with the vectors at their ends and compares every node's neighbours, in both directions, with
     each other: neighbours of neighbours are likely neighbours. No node is
     compared in more than three times ``degree`` places a round, however many
     nodes it is near to. It ends early once under one link in thirty is new.
@@ -175,13 +175,11 @@ def nearest_neighbours(embeddings: DataFrame, is_query, nearest: int = 10, id_co
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             exact = [(v.values.to_numpy() + 0.0).astype("<f8") for v in batch.column(2)]
-            columns = [pa.array([v.tobytes() for v in exact], pa.binary()), pa.array([v.astype("<f2").tobytes() for v in exact], pa.binary())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["vec_id", "is_query", "vector", "rough"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([v.tobytes() for v in exact], pa.binary())], ["vec_id", "is_query", "vector"])
 
-    rows = stored(rows.mapInArrow(run, "vec_id long, is_query boolean, vector binary, rough binary"))
-    nodes = stored(rows.groupBy("vector", "rough").agg(F.min("vec_id").alias("id")))
-    graph = neighbour_graph(nodes.select("id", F.col("rough").alias("vector")))
-    nodes = nodes.select("id", "vector")
+    rows = stored(rows.mapInArrow(run, "vec_id long, is_query boolean, vector binary"))
+    nodes = stored(rows.groupBy("vector").agg(F.min("vec_id").alias("id")).select("id", "vector"))
+    graph = neighbour_graph(nodes)
     member = rows.join(nodes, "vector").select("id", "vec_id", "is_query")
     asked = stored(member.where("is_query").select("id", F.col("vec_id").alias("asking")).distinct())
     queries = nodes.join(asked.select("id").distinct(), "id").select(F.col("id").alias("query_id"), "vector")

@@ -28,6 +28,20 @@ def test_recall_and_exact_scores(spark):
     assert hits >= 0.9 * 10 * len(answers)
 
 
+def test_recall_in_a_large_group_of_nearly_equal_vectors(spark):
+    draw = np.random.default_rng(2)
+    x = draw.normal(size=(4000, 8)) * 0.08
+    x[:3500] = x[0] + draw.normal(size=(3500, 8)) * 1e-6
+    x[3999] = 1e5  # must not blur the distances between the others
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0).collect()
+    hits = 0
+    for q in range(0, 3500, 50):
+        best = np.argsort(np.linalg.norm(x - x[q], axis=1), kind="stable")
+        hits += len({r.vec_id for r in found if r.query_id == q} & {i for i in best[:11].tolist() if i != q})
+    assert hits >= 0.97 * 10 * 70
+
+
 def test_few_rows(spark):
     rows = [(0, [1.0, 2.0], "", 1), (1, [1.0, 2.0], "", 1), (20, [3.0, 2.0], "", 1)]
     found = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0).collect()

@@ -119,6 +119,13 @@ def _measured(pairs: DataFrame, vectors: DataFrame, asked: dict[int, int], wante
         "id", "queries", "vector").mapInArrow(run, "query_id long, id long, distance double")
 
 
+def _ways(graph: DataFrame) -> DataFrame:
+    """All links of each node (``id``, ``other``), and up to four times ``DEGREE`` of those that point to it, turned round."""
+    few = Window.partitionBy("other").orderBy(F.xxhash64("id"), "id")
+    back = graph.withColumn("nth", F.row_number().over(few)).where(F.col("nth") <= 4 * DEGREE)
+    return graph.select("id", "other").union(back.select("other", "id")).distinct()
+
+
 def search(vectors: DataFrame, queries: DataFrame, graph: DataFrame, beam: int = 128, rounds: int = 8, entries: int = 64) -> DataFrame:
     """``query_id``, ``id`` and ``distance`` of the ``beam`` nearest nodes found for each query, by greedy search.
 
@@ -129,9 +136,7 @@ def search(vectors: DataFrame, queries: DataFrame, graph: DataFrame, beam: int =
     the ``beam`` nearest. Queries go in blocks of about ``QUERIES_AT_ONCE``,
     whose vectors every task gets.
     """
-    ways = graph.select("id", "other").union(graph.select("other", "id")).distinct()
-    few = Window.partitionBy("id").orderBy(F.xxhash64("other"), "other")
-    ways = stored(ways.withColumn("nth", F.row_number().over(few)).where(F.col("nth") <= 4 * DEGREE).drop("nth"))
+    ways = stored(_ways(graph))
     gates = [row["id"] for row in vectors.select("id").orderBy(F.xxhash64("id"), "id").limit(entries).collect()]
     blocks = max(1, -(-queries.count() // QUERIES_AT_ONCE))
     found = []

@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from stockpledge.llm.neighbours import nearest_neighbours
+from stockpledge.llm.neighbours import DEGREE, nearest_neighbours, search
 
 SCHEMA = "vec_id long, embedding array<float>, id string, distance int"
 
@@ -42,6 +42,15 @@ def test_recall_in_a_large_group_of_nearly_equal_vectors(spark):
     assert hits >= 0.97 * 10 * 70
 
 
+def test_a_node_that_many_link_to_keeps_its_own_links(spark):
+    near = range(1, DEGREE + 1)
+    links = [(0, i) for i in near] + [(i, 0) for i in range(1000, 2000)]
+    nodes = [(i, np.array([float(i)]).tobytes()) for i in [0, *near, *range(1000, 2000)]]
+    vectors = spark.createDataFrame(nodes, "id long, vector binary")
+    found = search(vectors, vectors.where("id = 0").withColumnRenamed("id", "query_id"), spark.createDataFrame(links, "id long, other long"), entries=1)
+    assert {*near} <= {r.id for r in found.collect()}
+
+
 def test_few_rows(spark):
     rows = [(0, [1.0, 2.0], "", 1), (1, [1.0, 2.0], "", 1), (20, [3.0, 2.0], "", 1)]
     found = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0).collect()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockpledge.sources.tables import table_path
 
-from . import mixing, neighbours, packing, quality_rules, secret_scan, sharding, simhash, site_quality, tokens
+from . import language_id, mixing, neighbours, packing, quality_rules, secret_scan, sharding, simhash, site_quality, tokens
 from .words import word_count
 
 
@@ -52,6 +52,13 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.count_tokens(_table(spark, tables_dir, "documents"), tokens.tokenizer_file("word_bpe_49k.json"))
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language by its text; a quarter of the documents is held out from learning, for measuring."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    return language_id.identify_languages(docs, ~F.col("held_out"), ["doc_id", "held_out"])
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"), F.lit(1.0).alias("importance"))

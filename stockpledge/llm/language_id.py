@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 from pyspark.sql.window import Window
 
+from .storage import stored
+
 PROFILE_GRAMS = 1000
 SAMPLE_DOCUMENTS = 2000
 UNKNOWN = "und"
@@ -51,9 +53,13 @@ def _added(grams: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> tuple[n
 
 
 def _sample(docs: DataFrame, most: int) -> DataFrame:
-    """About ``most`` documents of each language, drawn by hash; all of a language with fewer."""
+    """About ``most`` documents of each language, drawn by hash; all of a language with fewer.
+
+    The shares are stored first, so that Spark knows their size and needn't
+    shuffle the texts to meet them.
+    """
     docs = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
-    share = docs.groupBy("lang").agg((F.lit(float(most)) / F.count(F.lit(1))).alias("share"))
+    share = stored(docs.groupBy("lang").agg((F.lit(float(most)) / F.count(F.lit(1))).alias("share")))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
     return docs.join(share, "lang").where(draw < F.col("share")).select("lang", "text")
 

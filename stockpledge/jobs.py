@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .checkpoints import output_path
 from .operators import (
-    audit, commitments, dimensions, forecasting, history, overlaps, people, quality, risk, sales, scoring, supply,
+    allocation, audit, commitments, dimensions, forecasting, history, overlaps, people, quality, risk, sales, scoring, supply,
 )
 from .operators.attribution import attribute
 from .plans import commitment_report as report_plan
@@ -304,6 +304,19 @@ def attribute_sales_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLIC
     return _attributed(src, as_of, p)
 
 
+def _current_routed(src: Sources, as_of, p: Policy) -> DataFrame:
+    """The newest version of each commitment, if in scope, routed to its sales."""
+    current = history.merge_commitment_versions(None, src.commitments)
+    scoped = commitments.scope_commitments(commitments.parse_validity_dates(current), as_of, p)
+    return commitments.route_commitments(scoped, dimensions.customer_dimension(src.customer_accounts, p), p)
+
+
+def allocate_sales_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Each sale shared among all commitments that claim it, so that their totals add up to real sales."""
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    return allocation.allocate_sales(_current_routed(src, as_of, p), sales.order_rollup(src.order_lines, as_of, p))
+
+
 def attribute_program_sales_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
     """Sales attributed to the national stocking program's commitments, most of which share one material and key."""
     return _attributed(load_program_sources(spark, tables_dir), resolve_as_of(spark, as_of), p)

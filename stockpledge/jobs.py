@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .checkpoints import output_path
 from .operators import (
-    allocation, audit, commitments, dimensions, forecasting, history, overlaps, people, quality, risk, sales, scoring, supply,
+    allocation, audit, commitments, daily_sales, dimensions, forecasting, history, overlaps, people, quality, risk, sales, scoring, supply,
 )
 from .operators.attribution import attribute
 from .plans import commitment_report as report_plan
@@ -227,9 +227,14 @@ def network_availability_job(spark, tables_dir, p: Policy = DEFAULT_POLICY):
     return supply.network_availability(load_sources(spark, tables_dir).stock_positions, p)
 
 
-def trailing_demand_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
-    """Unrejected quantity and distinct orders per material over the trailing twelve months."""
+def trailing_demand_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY, daily_table: str | None = None):
+    """Unrejected quantity and distinct orders per material over the trailing twelve months.
+
+    ``daily_table``, the path of the daily sales table, saves reading the order lines.
+    """
     src, as_of = _ctx(spark, tables_dir, as_of)
+    if daily_table:
+        return daily_sales.trailing_demand(daily_sales.stored_loads(spark, daily_table), as_of, p)
     return supply.trailing_demand(src.order_lines, as_of, p)
 
 
@@ -298,12 +303,30 @@ def _attributed(src: Sources, as_of, p: Policy, level: str | None = None) -> Dat
     return attribute(routed, rollup, levels=levels).select(*ATTRIBUTED_COLUMNS)
 
 
-def attribute_sales_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
-    """Sold, missed and order counts attributed to every routed commitment by its sale level."""
+def attribute_sales_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY, daily_table: str | None = None):
+    """Sold, missed and order counts attributed to every routed commitment by its sale level.
+
+    ``daily_table``, the path of the daily sales table, saves reading the order lines.
+    """
     src, as_of = _ctx(spark, tables_dir, as_of)
+    if daily_table:
+        rollup = daily_sales.order_rollup(daily_sales.stored_loads(spark, daily_table), as_of, p)
+        return attribute(_routed(src, as_of, p), rollup).select(*ATTRIBUTED_COLUMNS)
     return _attributed(src, as_of, p)
 
 
+def _own_path(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Where a table that is kept between runs lies by default: one for each source folder."""
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return output_path(spark, f"{name}/{source}")
+
+
+def refresh_daily_sales_job(spark, tables_dir, path: str | None = None, p: Policy = DEFAULT_POLICY):
+    """Add new loads of order lines to the table of sales per day and key at ``path``, and return it merged over loads."""
+    path = path or _own_path(spark, "daily_sales", tables_dir)
+    return daily_sales.merged_days(daily_sales.refresh_daily_sales(load_sources(spark, tables_dir).order_lines, path, p))
+
+
 def _current_routed(src: Sources, as_of, p: Policy) -> DataFrame:
     """The newest version of each commitment, if in scope, routed to its sales."""
     current = history.merge_commitment_versions(None, src.commitments)
@@ -595,8 +618,7 @@ def merge_commitment_versions_job(spark, tables_dir, path: str | None = None):
     By default, each source folder has a table of its own.
     """
     src = load_sources(spark, tables_dir)
-    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    path = path or output_path(spark, f"commitment_current/{source}")
+    path = path or _own_path(spark, "commitment_current", tables_dir)
     return upsert_commitment_versions(spark, path, src.commitments)
 
 

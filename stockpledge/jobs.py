@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from .checkpoints import output_path
 from .operators import (
-    allocation, audit, commitments, daily_sales, dimensions, forecasting, history, overlaps, people, quality, risk, sales, scoring, supply,
+    allocation, audit, commitments, daily_sales, dimensions, forecasting, history, overlaps, people, quality, references, risk, sales, scoring, supply,
 )
 from .operators.attribution import attribute
 from .plans import commitment_report as report_plan
 from .plans import publish, rollups
 from .policy import DEFAULT_POLICY, Policy
 from .sources import Sources, ingest_source_tables, load_program_sources, load_sources
+from .sources.tables import table_path
 
 DEFAULT_AS_OF = _dt.date(2026, 12, 1)
 AS_OF_SETTING = "stockpledge.as_of"
@@ -675,6 +676,22 @@ def orphan_references_job(spark, tables_dir):
     )
 
 
+def repair_references_job(spark, tables_dir, out_dir: str | None = None, p: Policy = DEFAULT_POLICY):
+    """Write ``commitments`` and ``order_lines`` with repaired references to ``out_dir``; return every failing value and its repair.
+
+    The repairs are stored beside them as ``reference_repairs``. The source
+    tables stay as they are.
+    """
+    src = load_sources(spark, tables_dir)
+    out_dir = out_dir or _own_path(spark, "repaired", tables_dir)
+    report = table_path(out_dir, "reference_repairs")
+    references.reference_repairs(src, p).write.mode("overwrite").parquet(report)
+    repairs = spark.read.parquet(report)
+    for table in ("commitments", "order_lines"):
+        references.repaired(getattr(src, table), table, repairs, p).write.mode("overwrite").parquet(table_path(out_dir, table))
+    return repairs
+
+
 def quarantine_malformed_commitments_job(spark, tables_dir, out_dir: str | None = None,
                                          p: Policy = DEFAULT_POLICY):
     """Write the clean and quarantined commitments and return the quarantine table."""

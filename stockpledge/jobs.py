@@ -136,7 +136,7 @@ def drop_early_discontinued_job(spark, tables_dir, as_of=None, p: Policy = DEFAU
     """In-scope commitments left after removing unknown or early-discontinued materials."""
     src, as_of = _ctx(spark, tables_dir, as_of)
     latest = dimensions.latest_snapshot(src.material_snapshots, p)
-    return scoring.drop_early_discontinued(_scoped(src, as_of, p), latest, p)
+    return scoring.drop_early_discontinued(_scoped(src, as_of, p), latest, p).drop("price", "price_unit")
 
 
 # ---------------------------------------------------------------- lookups and enrichment

@@ -43,6 +43,8 @@ MEASURES = ["sold", "missed", "occ"]
 DAY_BITS = 22
 #: Rows of the table that marks which keys are in use (see ``on_likely_keys``).
 MARK_WORDS = 1 << 17
+#: Months that one row stands for while it is dealt out.
+MONTHS_AT_ONCE = 240
 
 
 def match_key() -> Column:
@@ -288,12 +290,21 @@ def monthly_window_measures(windows: DataFrame, rollup: DataFrame) -> DataFrame:
 def each_month(rows: DataFrame) -> DataFrame:
     """``rows`` once per calendar month from ``start_date`` to ``end_date``, with the month's ``w_sold`` and ``w_missed``.
 
-    Months that ``by_month`` lacks have no sales. No row is shuffled.
+    Months that ``by_month`` lacks have no sales. An open-ended range has about
+    96,000 months, so ranges are first cut into parts of ``MONTHS_AT_ONCE`` and
+    the parts dealt evenly to all shuffle partitions, which then write the rows.
     """
-    months = F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("INTERVAL 1 MONTH"))
+    cols = [F.col(c) for c in rows.columns if c != "by_month"]
+    first = F.trunc("start_date", "month")
+    last = F.months_between(F.trunc("end_date", "month"), first).cast("int")
+    parts = F.transform(F.sequence(F.lit(0), last, F.lit(MONTHS_AT_ONCE)), lambda i: F.struct(
+        F.add_months(first, i).alias("_first"), F.add_months(first, F.least(i + MONTHS_AT_ONCE - 1, last)).alias("_last")))
+    own = F.filter("by_month", lambda m: (m["month"] >= F.col("_first")) & (m["month"] <= F.col("_last")))
+    dealt = rows.select("*", F.inline(parts)).select(*cols, "_first", "_last", own.alias("by_month")).repartition(
+        int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     none = F.lit(0).cast(Q38)
     empty = F.transform(
-        F.array_except(months, F.col("by_month.month")),
+        F.array_except(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH")), F.col("by_month.month")),
         lambda m: F.struct(m.alias("month"), none.alias("w_sold"), none.alias("w_missed")),
     )
-    return rows.select(*[c for c in rows.columns if c != "by_month"], F.inline(F.concat("by_month", empty)))
+    return dealt.select(*cols, F.inline(F.concat("by_month", empty)))

@@ -13,14 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import (
-    div0,
+    magnitude,
     month_diff,
     month_diff_31sts,
+    negated,
     note_field,
     parse_yyyymmdd,
-    rounded_ratio,
+    rounded_division,
     separator_count,
     to_whole_number,
+    whole_division,
 )
 from ..policy import DEFAULT_POLICY, Policy
 
@@ -108,8 +110,10 @@ def horizon_months(frequency: Column, p: Policy = DEFAULT_POLICY) -> Column:
 def monthly_forecast(df: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add ``horizon_months`` and ``monthly_forecast`` = round(qty / horizon), 0 for no horizon."""
     out = df.withColumn("horizon_months", horizon_months(F.col("forecast_frequency"), p))
-    per_month = div0(F.col("forecast_qty"), F.col("horizon_months"))
-    return out.withColumn("monthly_forecast", F.round(per_month, 0).cast("decimal(38,0)"))
+    qty, horizon = F.col("forecast_qty"), F.col("horizon_months")
+    per_month = rounded_division(qty, F.when(horizon > 0, horizon.cast("decimal(10,0)")))
+    value = F.when(qty.isNotNull() & (horizon == 0), F.lit(0)).otherwise(per_month)
+    return out.withColumn("monthly_forecast", value.cast("decimal(38,0)"))
 
 
 def commitment_age(df: DataFrame, as_of, p: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -138,15 +142,20 @@ def expected_sales(df: DataFrame) -> DataFrame:
 
     Uses the unrounded month difference for the whole life, so a life of
     1 month and 1 day at 100 a month expects 103. The difference is a whole
-    number of 31sts of a month, so all is computed in integers.
+    number of 31sts of a month, so all is computed in integers: the forecast's
+    whole 31sts times the life, and what is left of it. A result of over 38
+    digits is NULL.
     """
-    life = month_diff_31sts(F.col("end_date"), F.col("start_date")).cast("decimal(10,0)")
+    life = month_diff_31sts(F.col("end_date"), F.col("start_date"))
     months = F.col("months_active").cast("decimal(10,0)")
     monthly = F.col("monthly_forecast")
-    total = rounded_ratio(F.try_multiply(monthly, life), F.lit(31).cast("decimal(10,0)"), places=0)
+    part, left = whole_division(magnitude(monthly), F.lit(31).cast("decimal(10,0)"))
+    over = left.cast("bigint") * F.abs(life)
+    total = F.try_add(F.try_multiply(part, F.abs(life).cast("decimal(10,0)")), F.floor((over * 2 + 31) / 62).cast("decimal(20,0)"))
+    total = F.when((monthly < 0) != (life < 0), negated(total)).otherwise(total)
     return df.withColumns(
         {
-            "expected_total": total.cast("decimal(38,0)"),
+            "expected_total": total.try_cast("decimal(38,0)"),
             "expected_to_date": F.try_multiply(monthly, months).cast("decimal(38,0)"),
         }
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import exact_ratio, month_diff_31sts, rounded_ratio
+from ..functions import month_diff_31sts, rounded_ratio
 from ..policy import DEFAULT_POLICY, Policy
 
 M2 = "decimal(38,2)"
@@ -63,8 +63,7 @@ def value_commitments(attributed: DataFrame, latest: DataFrame) -> DataFrame:
 
 def attainment_expr(sold: Column, missed: Column, expected_total: Column) -> Column:
     """(sold + missed) / expected_total to 2 places; 0 when nothing is expected."""
-    ratio = exact_ratio(sold + missed, expected_total, int_digits=24, scale=3)
-    return F.coalesce(F.round(ratio, 2), F.lit(0)).cast(M2)
+    return F.coalesce(rounded_ratio(sold + missed, expected_total), F.lit(0)).cast(M2)
 
 
 def stocking_status_expr(chain: Column, category: Column, distribution: Column) -> Column:

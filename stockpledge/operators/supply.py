@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import exact_ratio, rounded_product
+from ..functions import rounded_product, rounded_ratio
 from ..policy import DEFAULT_POLICY, Policy
 from .commitments import as_date
 from .sales import eligible_sales
@@ -69,11 +69,10 @@ def trailing_demand(order_lines: DataFrame, as_of, p: Policy = DEFAULT_POLICY) -
 
 def months_of_supply_expr(network: Column, demand: Column, p: Policy = DEFAULT_POLICY) -> Column:
     """Sentinel when there is stock and no demand; else 12 * stock / demand to 1 place, 0 if no demand."""
-    ratio = exact_ratio(network * F.lit(12), demand, int_digits=24, scale=3)
     return (
         F.when((network > 0) & (demand == 0), F.lit(p.no_demand_sentinel))
         .when(demand == 0, F.lit(0))
-        .otherwise(F.round(ratio, 1))
+        .otherwise(rounded_ratio(network * F.lit(12), demand, places=1))
         .cast("decimal(38,1)")
     )
 

@@ -194,17 +194,23 @@ def attribute(
     ``rows`` (any superset of the rows' windows works); by default they are
     derived from ``rows``. ``levels`` names the sale levels that occur, if not all.
     """
-    cols = rows.columns
-    collapsed = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k")).withColumn(
-        "match_key", match_key()
-    )
+    once = collapsed(rows)
     if windows is None:
-        windows = attribution_windows(collapsed)
-    measures = window_measures(windows, rollup, levels)
-    out = collapsed.join(measures, WINDOW_KEY, "left")
+        windows = attribution_windows(once)
+    return with_measures(once, window_measures(windows, rollup, levels))
+
+
+def collapsed(rows: DataFrame) -> DataFrame:
+    """Identical ``rows`` once, with their number ``_k`` and their ``match_key``."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_k")).withColumn("match_key", match_key())
+
+
+def with_measures(once: DataFrame, measures: DataFrame) -> DataFrame:
+    """``collapsed`` rows with the measures of their windows, 0 where there are none."""
+    out = once.join(measures, WINDOW_KEY, "left")
     k = F.col("_k").cast("decimal(20,0)")
     return out.select(
-        *cols,
+        *[c for c in once.columns if c not in ("_k", "match_key")],
         (k * F.coalesce(F.col("w_sold"), F.lit(0))).cast(Q38).alias("sold_qty"),
         F.coalesce(F.col("w_orders"), F.lit(0)).cast("bigint").alias("order_count"),
         (k * F.coalesce(F.col("w_missed"), F.lit(0))).cast(Q38).alias("missed_qty"),

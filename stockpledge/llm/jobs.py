@@ -61,8 +61,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"), F.lit(1.0).alias("importance"))
-    docs = mixing.stored(docs)
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    docs = mixing.stored(docs.withColumn("importance", mixing.context_importance(F.col("size"))))
     return mixing.mixed(docs, mixing.mixing_plan(docs)).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

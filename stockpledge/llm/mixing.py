@@ -39,6 +39,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most:
         F.least(F.col("ceiling").cast("double"), F.coalesce("reached", F.lit(0.0)) * F.col("weight")).alias("target"))
 
 
+def context_importance(size: Column) -> Column:
+    """A document's weight in the sample by its number of words: long texts teach more context, with diminishing returns."""
+    return F.log2(size + 2)
+
+
 def _rank(importance: Column, seed: int) -> Column:
     """Pareto order sampling's rank, squeezed into (0, 1): a document's random odds over its inclusion odds."""
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left, bisect_right, insort
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -68,37 +68,83 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def fillings(sizes: list[int], left: Counter, room: int, choices: int) -> list[list[int]]:
-    """Ways to fill ``room`` beside the largest length, fullest first, ``choices`` at most.
+class Fillings:
+    """The undominated ways to fill ``room`` from the lengths left, fullest first.
 
-    ``sizes`` has the distinct lengths left, ascending. Each way starts from
-    another of the longest lengths that fit and adds the longest that still
-    fits until none does. So no length could be added, and of two equally full
-    ways only the one with the longer start is kept: the other would use up
-    short lengths, which go wherever the long ones do.
+    ``left`` counts each length. Sets of sums are the bits of whole numbers:
+    ``reach[i]`` has the sums that the ``i`` shortest lengths can make, so the
+    search for a sum never takes a length that leads nowhere.
     """
-    found: dict[int, list[int]] = {}
-    start = bisect_right(sizes, room) - 1
-    for i in range(start, max(-1, start - choices), -1):
-        way, free, at = [], room, i
-        while at >= 0:
-            size = sizes[at]
-            fit = min(left[size], free // size)
-            way += [size] * fit
-            free -= size * fit
-            at = min(at, bisect_right(sizes, free)) - 1
-        found.setdefault(room - free, way)
-    return [found[full] for full in sorted(found, reverse=True)] or [[]]
-
-
-def bin_completion(lengths: list[int], capacity: int, steps: int = 20_000, choices: int = 4) -> list[list[int]]:
-    """Bins of ``capacity`` that hold all ``lengths``: as few as a bounded branch-and-bound search finds.
+
+    def __init__(self, left: Counter, room: int) -> None:
+        self.left = left
+        self.sizes = sorted(size for size, n in left.items() if n and size <= room)
+        self.room, self.reach = room, [1]
+        mask = (1 << room + 1) - 1
+        for size in self.sizes:
+            self.reach.append(_sums(self.reach[-1], size, min(left[size], room // size)) & mask)
+
+    def __iter__(self) -> Iterator[list[int]]:
+        sums = self.reach[-1]
+        while sums:
+            total = sums.bit_length() - 1
+            sums ^= 1 << total
+            for filling in self._with_sum(total, len(self.sizes)):
+                if not self._dominated(filling, self.room - total):
+                    yield filling
+
+    def _with_sum(self, total: int, upto: int) -> Iterator[list[int]]:
+        """Every way to make ``total`` from the ``upto`` shortest lengths, long ones first."""
+        if not total:
+            yield []
+            return
+        while upto and self.reach[upto] >> total & 1:
+            upto -= 1
+            size = self.sizes[upto]
+            for n in range(min(self.left[size], total // size), 0, -1):
+                if self.reach[upto] >> total - n * size & 1:
+                    for rest in self._with_sum(total - n * size, upto):
+                        yield [size] * n + rest
+
+    def _dominated(self, filling: list[int], free: int) -> bool:
+        """Whether a length left over fits in place of some of the filling's: then that filling is as good or better."""
+        used = Counter(filling)
+        spare = sum(1 << size for size in self.sizes if self.left[size] > used[size])
+        own = sum(1 << size for size in used)
+        if _within(used, free) & spare & ~own:
+            return True
+        return any(spare >> size & 1 and _within(used - Counter({size: used[size]}), free) >> size & 1 for size in used)
+
+
+def _sums(reach: int, size: int, n: int) -> int:
+    """``reach`` with up to ``n`` times ``size`` added."""
+    step = 1
+    while n:
+        step = min(step, n)
+        reach |= reach << size * step
+        n -= step
+        step *= 2
+    return reach
+
+
+def _within(lengths: Counter, free: int) -> int:
+    """Every number that is a sum of some ``lengths`` or above one by ``free`` at most."""
+    sums = 1
+    for size, n in lengths.items():
+        sums = _sums(sums, size, n)
+    return _sums(sums, 1, free)
+
+
+def bin_completion(lengths: list[int], capacity: int, steps: int = 2_000) -> list[list[int]]:
+    """Bins of ``capacity`` that hold all ``lengths``, as few as a branch-and-bound search finds.
 
     The best-fit solution is the first incumbent; it is optimal if it has no
-    more bins than the total length needs. Otherwise each step completes the
-    bin of the largest length left, fuller fillings first, and turns back where
-    the waste so far rules out fewer bins than the incumbent has. The search
-    ends after ``steps`` steps beyond the incumbent's number of bins.
+    more bins than the total length needs. Otherwise each step completes bins
+    around the largest length left with one of its undominated ``Fillings``,
+    fullest first: as many bins as the lengths left allow and, on the way back,
+    a single one. It turns back where the waste so far rules out fewer bins than
+    the incumbent has. That is exhaustive, and so may take forever: the search
+    ends ``steps`` steps after the first solution of its own.
     """
     best = best_fit(lengths, capacity)
     total = sum(lengths)
@@ -106,48 +152,55 @@ def bin_completion(lengths: list[int], capacity: int, steps: int = 20_000, choic
     if len(best) <= least:
         return best
     left = Counter(lengths)
-    sizes = sorted(left)
-    made: list[list[int]] = []
-    waste = 0
-
-    def put(filling: list[int], sign: int) -> None:
+    made: list[tuple[list[int], int]] = []
+    waste = bins = 0
+
+    def completion(nth: int) -> tuple[list[int], int] | None:
+        """The ``nth`` way to go on from here: a filling and how many bins get it."""
+        top = max(left)
+        others = Counter(left)
+        others[top] -= 1
+        for way in Fillings(others, capacity - top):
+            filling = [top, *way]
+            most = min(left[size] // n for size, n in Counter(filling).items())
+            if nth < 1 or most > 1 and nth < 2:
+                return filling, 1 if nth else most
+            nth -= 1 + (most > 1)
+        return None
+
+    def put(filling: list[int], times: int) -> None:
+        nonlocal waste, bins
         for size in filling:
-            if sign > 0 and not left[size]:
-                insort(sizes, size)
-            left[size] += sign
+            left[size] -= times
             if not left[size]:
-                sizes.pop(bisect_left(sizes, size))
-
-    def completions() -> Iterator[list[int]]:
-        top = sizes[-1]
-        put([top], -1)
-        ways = fillings(sizes, left, capacity - top, choices)
-        put([top], 1)
-        return iter([[top, *way] for way in ways])
-
-    branches = [completions()]
-    for _ in range(steps + len(best)):
-        filling = next(branches[-1], None)
-        if filling is None:
-            branches.pop()
-            if not made:
-                break
-            undone = made.pop()
-            put(undone, 1)
-            waste -= capacity - sum(undone)
+                del left[size]
+        waste += times * (capacity - sum(filling))
+        bins += times
+
+    tried = [0]  # ways tried at each place of the current path; they are made again when it comes back
+    allowed = steps + len(best)
+    while tried and allowed:
+        allowed -= 1
+        choice = completion(tried[-1])
+        tried[-1] += 1
+        if choice is None:
+            tried.pop()
+            if made:
+                filling, times = made.pop()
+                put(filling, -times)
             continue
-        put(filling, -1)
-        made.append(filling)
-        waste += capacity - sum(filling)
-        if not sizes:
-            best = list(made)
+        put(*choice)
+        made.append(choice)
+        if not left:
+            if bins < len(best):
+                best = [list(filling) for filling, times in made for _ in range(times)]
             if len(best) <= least:
                 break
-        if sizes and -(-(total + waste) // capacity) < len(best):
-            branches.append(completions())
+        if left and -(-(total + waste) // capacity) < len(best):
+            tried.append(0)
         else:
-            put(made.pop(), 1)
-            waste -= capacity - sum(filling)
+            filling, times = made.pop()
+            put(filling, -times)
     return best
 
 

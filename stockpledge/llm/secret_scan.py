@@ -82,7 +82,8 @@ def blob_findings(versions: DataFrame, ledger: str | None = None) -> DataFrame:
     rows = versions.select("doc_id", "text", blob_id(F.col("text")).alias("blob"))
     known = _ledger(spark, ledger) if ledger else None
     if known is not None:
-        known = known.where(F.col("rules_version") == RULES_VERSION).select("blob", "spans")
+        # Runs at the same time may both have entered a text.
+        known = known.where(F.col("rules_version") == RULES_VERSION).select("blob", "spans").dropDuplicates(["blob"])
     holders = rows.groupBy("blob").agg(F.min("doc_id").alias("holder"))
     if known is not None:
         holders = holders.join(known, "blob", "left_anti")

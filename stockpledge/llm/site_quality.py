@@ -37,7 +37,10 @@ def text_features(text: bytes | None, badness: Mapping[bytes, float]) -> list[fl
 
 
 def word_badness(texts: DataFrame) -> dict[bytes, float]:
-    """Log odds of bad against good documents that have a word, for the most telling words of a labelled sample."""
+    """Log odds of bad against good documents that have a word, for the ``TELLING_WORDS`` most telling words of a labelled sample.
+
+    A word counts if ``FEWEST_DOCUMENTS`` of the sample have it.
+    """
     words = F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D.,]+"))
     seen = texts.select("good", F.explode(words).alias("word")).groupBy("word").agg(
         F.sum((~F.col("good")).cast("int")).alias("bad"), F.sum(F.col("good").cast("int")).alias("fine"))
@@ -119,7 +122,8 @@ def classify(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000) ->
     sample = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(stored(sample)), "doc_id").select("good", "text"))
     badness = word_badness(sample)
     fitted = with_features(sample, badness).toPandas()
-    weights = logistic_weights(np.array(fitted["features"].tolist()), fitted["good"].to_numpy(float)) if badness else np.zeros(len(FEATURES))
+    both = fitted["good"].nunique() == 2
+    weights = logistic_weights(np.array(fitted["features"].tolist()), fitted["good"].to_numpy(float)) if both else np.zeros(len(FEATURES))
     score = sum((F.get("features", F.lit(i)) * float(w) for i, w in enumerate(weights)), F.lit(0.0))
     rows = stored(with_features(docs.select("doc_id", "host", "path", "text"), badness).select(
         "doc_id", "host", "path", (1 / (1 + F.exp(-F.greatest(F.lit(-8.0), F.least(F.lit(8.0), score))))).alias("text_quality")))

@@ -61,3 +61,15 @@ def test_odd_documents(spark):
     assert mixing.mixed(docs.limit(0), mixing.mixing_plan(docs.limit(0))).count() == 0
     repeated = docs.where("doc_id = 7").crossJoin(docs.select("source").limit(1).select(F.explode(F.sequence(F.lit(1), F.lit(3000))).alias("n"))).drop("n")
     assert {r.copies for r in mixing.mixed(repeated, mixing.mixing_plan(repeated)).collect()} == {1}
+
+
+def test_inclusion_follows_importance(spark):
+    """Of equally long documents, those of nine times the importance have about nine times the odds of being taken."""
+    docs = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") < 12_000, "a").otherwise("b").alias("source"), F.lit(10).cast("long").alias("size"),
+        F.when(F.col("id") % 2 == 0, 9.0).otherwise(1.0).alias("importance"))
+    plan = mixing.mixing_plan(docs, weights=(3, 7))
+    taken = mixing.mixed(docs, plan).where("source = 'a'").groupBy("importance").agg(F.avg("copies").alias("share")).collect()
+    share = {r.importance: r.share for r in taken}
+    assert share[1.0] + share[9.0] == pytest.approx(1.0, abs=0.01)
+    assert share[9.0] / (1 - share[9.0]) / (share[1.0] / (1 - share[1.0])) == pytest.approx(9, rel=0.15)

@@ -1,13 +1,14 @@
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from stockpledge.llm.packing import bin_completion, pack_documents
+from stockpledge.llm.packing import Fillings, bin_completion, pack_documents
 from stockpledge.llm.tokens import PieceCounter, WordIds, count_tokens, tokenizer_file
 
 from .rows import SCHEMA, odd_documents, prose
@@ -108,3 +109,25 @@ def test_an_automaton_without_all_letters_reports_when_it_is_stuck():
     assert counter.pieces([1, 2, 3, 256]) == 2
     assert counter.pieces([1, 3, 256]) is None
     assert os.path.exists(FILE)
+
+
+def test_a_filling_is_used_as_often_as_it_can():
+    lengths = [2100] * 2000 + [1000] * 2000 + [700] * 1000 + [498] * 4000
+    bins = bin_completion(lengths, 4096)
+    assert len(bins) == 2200
+    assert Counter(x for b in bins for x in b) == Counter(lengths)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(1, 12), max_size=7), st.integers(0, 20))
+def test_fillings_are_the_undominated_ones(lengths, room):
+    found = [tuple(sorted(f)) for f in Fillings(Counter(lengths), room)]
+    every = {tuple(sorted(c)) for n in range(len(lengths) + 1) for c in combinations(lengths, n) if sum(c) <= room}
+
+    def dominated(filling):
+        spare = Counter(lengths) - Counter(filling)
+        parts = {tuple(sorted(c)) for n in range(len(filling) + 1) for c in combinations(filling, n)}
+        return any(sum(part) <= x <= room - sum(filling) + sum(part) and part != (x,) for x in spare for part in parts)
+
+    assert sorted(found) == sorted(f for f in every if not dominated(f))
+    assert [sum(f) for f in found] == sorted(map(sum, found), reverse=True)

@@ -33,3 +33,11 @@ def test_odd_documents(spark):
     assert classify(docs, labels).count() == docs.count()
     assert {r.quality for r in classify(docs, labels.limit(0)).collect()} == {0.5}
     assert classify(docs.limit(0), labels).count() == 0
+
+
+def test_few_labels_of_both_kinds_teach_something(spark):
+    rows = [(i, None, None, prose(50, i) if i % 2 else "x# $$ " * 30) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, host string, path string, text string")
+    labels = spark.createDataFrame([(i, i % 2 == 1) for i in range(6)], "doc_id long, good boolean")
+    found = {r.doc_id: r.text_quality for r in classify(docs, labels).collect()}
+    assert min(found[i] for i in (1, 3, 5)) > 0.5 > max(found[i] for i in (0, 2, 4))

@@ -6,7 +6,7 @@ Each stage gets all that the one before kept, as a table read back from disk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpledge.llm import mixing, packing, quality_rules, secret_scan, simhash, tokens
@@ -14,17 +14,21 @@ from stockpledge.llm.storage import stored
 from stockpledge.llm.words import word_count
 
 
+def whole_row() -> Column:
+    """All columns as one, so that none can clash with a stage's own."""
+    return F.struct("*").alias("row")
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the documents that the quality rules find good."""
-    return quality_rules.judged(docs).where("kept").select(docs.columns)
+    return quality_rules.judged(docs.select("text", whole_row()), keep=["row"]).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document of smallest id in each group of near duplicates, and documents without an id."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.join(kept, F.col("doc_id") == F.col("kept_id")).select(docs.columns).dropDuplicates(["doc_id"])
-    return rows.union(docs.where("doc_id IS NULL"))
+    """Keeps the first document of each group of near duplicates, whatever the documents' ids."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("key"), whole_row()))
+    groups = simhash.near_duplicates(rows.select("key", "row.text"), id_col="key")
+    return rows.join(groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")), "key").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,10 +38,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats and drops documents so that each source has its target share of the words."""
-    sized = docs.select("*", word_count(F.col("text")).alias("size"), F.lit(1.0).alias("importance"))
-    plan = mixing.mixing_plan(stored(sized.select("doc_id", "source", "size", "importance")))
+    size = word_count(F.col("text"))
+    sized = docs.select("doc_id", "source", size.alias("size"), mixing.context_importance(size).alias("importance"), whole_row())
+    plan = mixing.mixing_plan(stored(sized.drop("row")))
     taken = mixing.mixed(sized, plan).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

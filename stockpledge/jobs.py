@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import datetime as _dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +23,9 @@ from .operators.attribution import attribute
 from .plans import commitment_report as report_plan
 from .plans import publish, rollups
 from .policy import DEFAULT_POLICY, Policy
-from .sources import Sources, ingest_source_tables, load_program_sources, load_sources
+from .sources import SOURCE_SCHEMAS, Sources, ingest_source_tables, load_program_sources, load_sources
 from .sources.tables import table_path
+from .streaming.common import RunningTable
 
 DEFAULT_AS_OF = _dt.date(2026, 12, 1)
 AS_OF_SETTING = "stockpledge.as_of"
@@ -626,23 +626,15 @@ def merge_commitment_versions_job(spark, tables_dir, path: str | None = None):
 def upsert_commitment_versions(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Merge ``batch`` into the current-state table at ``path``.
 
-    Only a missing path counts as a new table; any other failure to read stops
-    the job, with the table as it was.
-
-    The merged state is checkpointed before the table is overwritten, so the
-    write never reads the files it replaces.
+    Only the commitments that ``batch`` changes are written, as a partition of
+    their own, so a stopped run leaves the table as it was. Only a missing path
+    counts as a new table; any other failure to read stops the job.
     """
-    from .checkpoints import cut_lineage
-
-    try:
-        current = spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        current = None
-    merged = cut_lineage(history.merge_commitment_versions(current, batch))
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SOURCE_SCHEMAS["commitments"])
+    table = RunningTable(path, columns, lambda rows: history.merge_commitment_versions(None, rows))
+    current = table.read(spark)
+    table.add(history.merge_commitment_versions(current, batch).subtract(current), table.batches(spark))
+    return table.read(spark)
 
 
 # ---------------------------------------------------------------- data quality

@@ -84,11 +84,15 @@ def zero_sales_risk(report: DataFrame, monthly: DataFrame, as_of) -> DataFrame:
     """Every active commitment scored by its chance of ending with zero sales.
 
     Those with an unreadable end date count as lasting zero months, and those
-    past their end are scored like the others.
+    past their end are scored like the others. Without finished commitments to
+    learn from, every chance is one half.
     """
     feats = risk_features(report, monthly, as_of)
-    model = zero_sales_model().fit(feats.where("finished"))
-    scored = _probability(model.transform(feats.where(F.col("status") == "Active")))
+    finished, active = feats.where("finished"), feats.where(F.col("status") == "Active")
+    if finished.isEmpty():
+        scored = active.withColumn("zero_sales_probability", F.lit(0.5))
+    else:
+        scored = _probability(zero_sales_model().fit(finished).transform(active))
     return scored.select(
         "commitment_id", "material", "plant", "sale_level", "start_date", "end_date",
         F.col("zero_sales_probability").cast("double").alias("zero_sales_probability"),

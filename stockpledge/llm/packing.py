@@ -69,7 +69,7 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 class Fillings:
-    """The undominated ways to fill ``room`` from the lengths left, fullest first.
+    """The undominated ways to fill ``room`` from the lengths left, fullest first; ``None`` for each dominated one met.
 
     ``left`` counts each length. Sets of sums are the bits of whole numbers:
     ``reach[i]`` has the sums that the ``i`` shortest lengths can make, so the
@@ -84,14 +84,13 @@ class Fillings:
         for size in self.sizes:
             self.reach.append(_sums(self.reach[-1], size, min(left[size], room // size)) & mask)
 
-    def __iter__(self) -> Iterator[list[int]]:
+    def __iter__(self) -> Iterator[list[int] | None]:
         sums = self.reach[-1]
         while sums:
             total = sums.bit_length() - 1
             sums ^= 1 << total
             for filling in self._with_sum(total, len(self.sizes)):
-                if not self._dominated(filling, self.room - total):
-                    yield filling
+                yield None if self._dominated(filling, self.room - total) else filling
 
     def _with_sum(self, total: int, upto: int) -> Iterator[list[int]]:
         """Every way to make ``total`` from the ``upto`` shortest lengths, long ones first."""
@@ -144,7 +143,7 @@ def bin_completion(lengths: list[int], capacity: int, steps: int = 2_000) -> lis
     fullest first: as many bins as the lengths left allow and, on the way back,
     a single one. It turns back where the waste so far rules out fewer bins than
     the incumbent has. That is exhaustive, and so may take forever: the search
-    ends ``steps`` steps after the first solution of its own.
+    ends once it has met ``steps`` fillings more than the incumbent has bins.
     """
     best = best_fit(lengths, capacity)
     total = sum(lengths)
@@ -157,10 +156,16 @@ def bin_completion(lengths: list[int], capacity: int, steps: int = 2_000) -> lis
 
     def completion(nth: int) -> tuple[list[int], int] | None:
         """The ``nth`` way to go on from here: a filling and how many bins get it."""
+        nonlocal allowed
         top = max(left)
         others = Counter(left)
         others[top] -= 1
         for way in Fillings(others, capacity - top):
+            allowed -= 1
+            if allowed < 0:
+                break
+            if way is None:
+                continue
             filling = [top, *way]
             most = min(left[size] // n for size, n in Counter(filling).items())
             if nth < 1 or most > 1 and nth < 2:
@@ -179,11 +184,11 @@ def bin_completion(lengths: list[int], capacity: int, steps: int = 2_000) -> lis
 
     tried = [0]  # ways tried at each place of the current path; they are made again when it comes back
     allowed = steps + len(best)
-    while tried and allowed:
-        allowed -= 1
+    while tried and allowed > 0:
         choice = completion(tried[-1])
         tried[-1] += 1
         if choice is None:
+            allowed -= 1
             tried.pop()
             if made:
                 filling, times = made.pop()

@@ -121,7 +121,7 @@ def test_a_filling_is_used_as_often_as_it_can():
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 12), max_size=7), st.integers(0, 20))
 def test_fillings_are_the_undominated_ones(lengths, room):
-    found = [tuple(sorted(f)) for f in Fillings(Counter(lengths), room)]
+    found = [tuple(sorted(f)) for f in Fillings(Counter(lengths), room) if f is not None]
     every = {tuple(sorted(c)) for n in range(len(lengths) + 1) for c in combinations(lengths, n) if sum(c) <= room}
 
     def dominated(filling):

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from .checkpoints import output_path
 from .operators import (
-    allocation, audit, commitments, daily_sales, dimensions, forecasting, history, overlaps, people, quality, references, risk, sales, scoring, supply,
+    allocation, audit, commitments, daily_sales, dimensions, forecasting, history, overlaps, people, quality, references, restatements, risk, sales, scoring, sell_out,
+    supply, unsold,
 )
 from .operators.attribution import attribute
 from .plans import commitment_report as report_plan
@@ -341,6 +342,29 @@ def allocate_sales_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY
     return allocation.allocate_sales(_current_routed(src, as_of, p), sales.order_rollup(src.order_lines, as_of, p))
 
 
+def commitment_sell_out_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """The day on which sales used up each commitment's quantity, and the demand missed after it."""
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    return sell_out.commitment_sell_out(_current_routed(src, as_of, p), sales.order_rollup(src.order_lines, as_of, p))
+
+
+def unsold_value_by_manager_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Value of stock left unsold by ended commitments, per requestor and everyone above."""
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    routed = _current_routed(src, as_of, p)
+    allocated = allocation.allocate_sales(routed, sales.order_rollup(src.order_lines, as_of, p))
+    latest = dimensions.latest_snapshot(src.material_snapshots, p)
+    return unsold.unsold_value_by_manager(unsold.unsold_commitments(routed, allocated, latest, as_of, p), src.employees)
+
+
+def rank_restatements_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
+    """Performance ranks at this year's past month ends that late order lines or later commitment versions have overturned."""
+    src, as_of = _ctx(spark, tables_dir, as_of)
+    month_ends = [_dt.date(as_of.year, month, 1) - _dt.timedelta(days=1) for month in range(2, as_of.month + 1)]
+    customers = dimensions.customer_dimension(src.customer_accounts, p)
+    return restatements.rank_restatements(src.commitments, src.order_lines, customers, month_ends, p)
+
+
 def attribute_program_sales_job(spark, tables_dir, as_of=None, p: Policy = DEFAULT_POLICY):
     """Sales attributed to the national stocking program's commitments, most of which share one material and key."""
     return _attributed(load_program_sources(spark, tables_dir), resolve_as_of(spark, as_of), p)

@@ -51,7 +51,7 @@ def sale_claims(routed: DataFrame) -> DataFrame:
     ).select("commitment_id", *WINDOW_KEY).distinct()
 
 
-def _by_key(sales: DataFrame, *measures: str) -> DataFrame:
+def sales_by_key(sales: DataFrame, *measures: str) -> DataFrame:
     """``sales`` once per key by which a commitment can claim them."""
     keys = F.array(
         F.struct(F.lit(MAT_PLANT).alias("sale_level"), F.col("plant").alias("match_key")),
@@ -80,7 +80,7 @@ def claimed_shares(rollup: DataFrame, claims: DataFrame) -> DataFrame:
     sales = rollup.where("material IS NOT NULL AND order_date IS NOT NULL AND qty IS NOT NULL").groupBy(*SALE).agg(
         F.sum(F.when(~rejected, F.col("qty"))).alias("sold"), F.sum(F.when(rejected, F.col("qty"))).alias("missed")
     )
-    listed = on_likely_keys(_by_key(sales, "sold", "missed"), claims).withColumn("day", F.col("order_date"))
+    listed = on_likely_keys(sales_by_key(sales, "sold", "missed"), claims).withColumn("day", F.col("order_date"))
     turns = claims.select(*KEY3, F.inline(F.array(
         F.struct(F.col("start_date").alias("day"), F.lit(1).alias("claims")),
         F.struct(F.date_add("end_date", 1).alias("day"), F.lit(-1).alias("claims")),
@@ -100,7 +100,7 @@ def allocate_sales(routed: DataFrame, rollup: DataFrame) -> DataFrame:
     missed. Both sums are rounded to 6 places, and 0 without claimed sales.
     """
     claims = sale_claims(routed)
-    shares = _by_key(claimed_shares(rollup, claims), "sold", "missed").withColumnRenamed("order_date", "day")
+    shares = sales_by_key(claimed_shares(rollup, claims), "sold", "missed").withColumnRenamed("order_date", "day")
     ends = claims.select("commitment_id", *KEY3, F.inline(F.array(
         F.struct(F.date_sub("start_date", 1).alias("day"), (-_sign()).alias("sign")),
         F.struct(F.col("end_date").alias("day"), _sign().alias("sign")),

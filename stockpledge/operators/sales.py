@@ -32,17 +32,17 @@ def eligible_sales(order_lines: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFr
     )
 
 
-def order_rollup(order_lines: DataFrame, as_of, p: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Quantity per material, plant, group, account, date, order and reject reason.
-
-    Keeps eligible lines of the recent fiscal years that are unrejected or
-    rejected for a missed-sale reason.
-    """
-    lines = eligible_sales(order_lines, p).where(
+def order_rollup_lines(order_lines: DataFrame, as_of, p: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Eligible lines of the recent fiscal years that are unrejected or rejected for a missed-sale reason."""
+    return eligible_sales(order_lines, p).where(
         (F.col("fiscal_year") >= as_of_year(as_of) - p.lookback_years)
         & (F.col("reject_reason").isNull() | F.col("reject_reason").isin(list(p.missed_reasons)))
     )
-    return lines.groupBy(*ROLLUP_KEYS).agg(F.sum("qty").cast(Q38).alias("qty"))
+
+
+def order_rollup(order_lines: DataFrame, as_of, p: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Quantity of the ``order_rollup_lines`` per material, plant, group, account, date, order and reject reason."""
+    return order_rollup_lines(order_lines, as_of, p).groupBy(*ROLLUP_KEYS).agg(F.sum("qty").cast(Q38).alias("qty"))
 
 
 def report_sales(order_lines: DataFrame, as_of, p: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:

@@ -219,7 +219,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, id_col
     Repeated rows are packed as often as they occur. No rows give no sequences.
     """
     pieces = stored(document_pieces(docs, tokenizer, capacity, id_col, text_col).withColumn("spread", F.rand(seed=7)))
-    blocks = -(-pieces.count() // PIECES_IN_A_BLOCK)
+    blocks = max(-(-pieces.count() // PIECES_IN_A_BLOCK), 1)
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "doc_id", "piece"], ignore_index=True)
@@ -235,5 +235,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, id_col
                 at += length
         return rows.drop(columns=["block"]).iloc[order].assign(sequence_id=sequence, offset=offset)
 
-    dealt = pieces.select("*", F.floor(F.col("spread") * max(blocks, 1)).alias("block")).drop("spread")
-    return dealt.groupBy("block").applyInPandas(pack, f"{PIECES}, sequence_id long, offset long")
+    dealt = pieces.select("*", F.floor(F.col("spread") * blocks).alias("block")).drop("spread")
+    # Blocks are small but take long; without a number of partitions, Spark would merge many into one task.
+    return dealt.repartition(blocks, "block").groupBy("block").applyInPandas(pack, f"{PIECES}, sequence_id long, offset long")

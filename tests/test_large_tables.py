@@ -1,9 +1,26 @@
 """Plans whose tasks must stay small, or whose rows must be written fast, on large tables."""
 
 import datetime as dt
+from collections import Counter
 
+import pytest
+
+from stockpledge.operators import sales
 from stockpledge.operators.attribution import Q38, each_month
 
+from .builders import frame, order_line
+
+
+@pytest.mark.parametrize("job", [sales.monthly_material_sales])
+def test_more_lines_are_grouped_by_more_tasks(spark, monkeypatch, job):
+    lines = frame(spark, "order_lines", [order_line(order_id=f"o{i % 150}", material=f"M{i % 3}") for i in range(300)])
+    want = Counter(job(lines).collect())
+    assert want
+    monkeypatch.setattr(sales, "LINES_A_TASK", 3, raising=False)
+    got = job(lines)
+    assert Counter(got.collect()) == want
+    assert ", 100), REPARTITION_BY_NUM" in got._jdf.queryExecution().executedPlan().toString()
+
 
 def test_rows_of_months_are_written_by_compiled_code(spark):
     rows = spark.createDataFrame(

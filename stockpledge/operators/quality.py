@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..policy import DEFAULT_POLICY, Policy
 from .commitments import COMMITMENT_COLUMNS, parse_forecast_notes, parse_validity_dates, well_formed_note
+from .sales import dealt_lines
 
 ORDER_LINE_COLUMNS = [
     "order_id", "material", "plant", "account", "account_group", "order_date", "fiscal_year",
@@ -19,7 +20,8 @@ ORDER_LINE_COLUMNS = [
 def duplicate_order_lines(order_lines: DataFrame) -> DataFrame:
     """Sets of order lines equal in all columns (NULLs equal) with two or more copies."""
     return (
-        order_lines.groupBy(*ORDER_LINE_COLUMNS)
+        dealt_lines(order_lines, order_lines, *ORDER_LINE_COLUMNS)
+        .groupBy(*ORDER_LINE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

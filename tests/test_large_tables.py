@@ -5,13 +5,13 @@ from collections import Counter
 
 import pytest
 
-from stockpledge.operators import sales
+from stockpledge.operators import quality, sales
 from stockpledge.operators.attribution import Q38, each_month
 
 from .builders import frame, order_line
 
 
-@pytest.mark.parametrize("job", [sales.monthly_material_sales])
+@pytest.mark.parametrize("job", [quality.duplicate_order_lines, sales.monthly_material_sales])
 def test_more_lines_are_grouped_by_more_tasks(spark, monkeypatch, job):
     lines = frame(spark, "order_lines", [order_line(order_id=f"o{i % 150}", material=f"M{i % 3}") for i in range(300)])
     want = Counter(job(lines).collect())

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..checkpoints import cut_lineage
 from .allocation import sales_by_key, totals_to_date
 from .attribution import KEY3, Q38, match_key, on_likely_keys
-from .commitments import as_date, prepared_commitments, route_commitments
+from .commitments import as_date, commitment_age, prepared_commitments, route_commitments
 from .history import merge_commitment_versions
 from .sales import order_rollup_lines
 from .scoring import attainment_expr, performance_rank_expr
@@ -22,14 +23,20 @@ def _after(recorded: str, day: Column) -> Column:
 
 
 def known_versions(commitments: DataFrame, days: list[dt.date]) -> DataFrame:
-    """Each commitment's version for each ``as_of`` in ``days``, as recorded by then (``now`` false) and as recorded today (true)."""
+    """Each commitment's versions with their ``views``: the ``as_of`` in ``days`` for which one was the newest.
+
+    It was so as recorded by then (``now`` false) or as recorded today (true);
+    ``same`` tells whether it is in both. Days before a commitment's first record have no view.
+    """
     versions = merge_commitment_versions(None, commitments, by=["commitment_id", "changed_at"])
-    newer = F.lead("changed_at").over(Window.partitionBy("commitment_id").orderBy("changed_at"))
-    dates = F.array(*map(F.lit, days))
-    then = F.filter(dates, lambda d: ~_after("changed_at", d) & (F.col("_newer").isNull() | _after("_newer", d)))
-    now = F.when(F.col("_newer").isNull(), dates).otherwise(F.filter(dates, lambda d: F.lit(False)))
-    mark = lambda found, is_now: F.transform(found, lambda d: F.struct(d.alias("as_of"), F.lit(is_now).alias("now")))
-    return versions.withColumn("_newer", newer).select("*", F.inline(F.concat(mark(then, False), mark(now, True)))).drop("_newer")
+    own = Window.partitionBy("commitment_id")
+    versions = versions.withColumns({"_newer": F.lead("changed_at").over(own.orderBy("changed_at")), "_first": F.min("changed_at").over(own)})
+    dates, last = F.array(*map(F.lit, days)), F.col("_newer").isNull()
+    then = F.filter(dates, lambda d: ~_after("changed_at", d) & (last | _after("_newer", d)))
+    now = F.filter(dates, lambda d: last & ~_after("_first", d))
+    view = lambda is_now, same: lambda d: F.struct(d.alias("as_of"), F.lit(is_now).alias("now"), same(d).alias("same"))
+    views = F.concat(F.transform(then, view(False, lambda d: last)), F.transform(now, view(True, lambda d: ~_after("changed_at", d))))
+    return versions.withColumn("views", views).where(F.size("views") > 0).drop("_newer", "_first")
 
 
 def _late_level(day: Column) -> Column:
@@ -42,16 +49,26 @@ def rank_restatements(commitments: DataFrame, order_lines: DataFrame, customer_d
     """Commitments whose performance rank on one of ``days`` differs between what was recorded by then and what is now.
 
     ``days`` lie in one calendar year, so that one choice of fiscal years serves
-    them all. Order lines are read once: each counts for today's view and, apart,
-    for those ``days`` on which it was still missing; the earlier view is the
-    difference. Rows known in only one of the views are left out.
+    them all. An order line counts for today's view and, apart, for those
+    ``days`` on which it was still missing; the earlier view is the difference.
+    Rows known in only one of the views are left out. So are, before any sales
+    are added up, those that had today's version already and no late sales on
+    their key: both views of them are equal.
     """
     if len({d.year for d in days}) != 1:
         raise ValueError("all days must lie in one calendar year")
+    rejected = F.col("reject_reason").isNotNull()
+    missing_on = F.filter(F.array(*map(F.lit, days)), lambda d: (F.col("order_date") <= d) & _after("loaded_at", d))
+    lines = order_rollup_lines(order_lines, as_date(days[0]), p).where("order_date IS NOT NULL").withColumn("_missing_on", missing_on)
+    late_keys = sales_by_key(lines.withColumn("late_on", F.explode("_missing_on")), "late_on").groupBy(*KEY3).agg(F.collect_set("late_on").alias("_late"))
+
     as_of = F.col("as_of")
-    rows = route_commitments(prepared_commitments(known_versions(commitments, days), as_of, p), customer_dim, p)
-    rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_k")).select(
-        "*", match_key().alias("match_key"), F.when(F.col("end_date") > as_of, as_of).otherwise(F.col("end_date")).alias("_until"))
+    routed = route_commitments(prepared_commitments(known_versions(commitments, days), days[0], p), customer_dim, p)
+    routed = routed.withColumn("match_key", match_key()).groupBy(
+        "commitment_id", "changed_at", "account_group", *KEY3, "status", "start_date", "end_date", "expected_total", "views").agg(F.count(F.lit(1)).alias("_k"))
+    open_views = F.filter("views", lambda v: ~v["same"] | F.coalesce(F.array_contains("_late", v["as_of"]), F.lit(False)))
+    rows = routed.join(late_keys, KEY3, "left").select(*[c for c in routed.columns if c != "views"], F.inline(open_views))
+    rows = cut_lineage(commitment_age(rows, as_of, p).withColumn("_until", F.when(F.col("end_date") > as_of, as_of).otherwise(F.col("end_date"))))
 
     # What a view of a commitment looks up: sales to its end less those before its start; for the view of then, late ones the other way round.
     probe = lambda level, day, sign: F.struct(level.alias("_level"), day.alias("day"), F.lit(sign).alias("_sign"))
@@ -63,10 +80,7 @@ def rank_restatements(commitments: DataFrame, order_lines: DataFrame, customer_d
         *row_key, "material", "match_key", F.inline(F.when(F.col("now"), F.array(*seen)).otherwise(F.array(*seen, *unseen)))
     ).withColumnRenamed("_level", "sale_level")
 
-    rejected = F.col("reject_reason").isNotNull()
-    missing_on = F.filter(F.array(*map(F.lit, days)), lambda d: (F.col("order_date") <= d) & _after("loaded_at", d))
-    listed = order_rollup_lines(order_lines, as_date(days[0]), p).where("order_date IS NOT NULL").withColumn(
-        "late_on", F.explode(F.concat(F.array(F.lit(None).cast("date")), missing_on)))
+    listed = lines.withColumn("late_on", F.explode(F.concat(F.array(F.lit(None).cast("date")), "_missing_on")))
     daily = listed.groupBy("material", "plant", "account_group", "account", "order_date", "late_on").agg(
         F.sum(F.when(~rejected, F.col("qty"))).alias("sold"), F.sum(F.when(rejected, F.col("qty"))).alias("missed"))
     facts = sales_by_key(daily, "late_on", "sold", "missed").withColumn(

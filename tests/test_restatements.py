@@ -45,18 +45,29 @@ def test_matches_ranking_twice(spark, scale):
     assert_same_bag(got.collect(), want, got.columns)
 
 
-def test_only_late_records_restate(spark):
+def _one_late(spark):
     """Made-up rows: one commitment's sales were loaded in time, the other's a month late."""
     held = {"reason_code": 90019, "date_from": "20260101", "date_to": "20261231", "changed_at": dt.datetime(2026, 1, 1)}
     line = {"order_date": dt.date(2026, 4, 2), "fiscal_year": 2026, "qty": 60}
-    src = sources(
+    return sources(
         spark, commitments=[commitment(commitment_id="k1", **held), commitment(commitment_id="k2", material="M2", **held)],
         order_lines=[order_line(loaded_at=dt.datetime(2026, 4, 3), **line), order_line(material="M2", loaded_at=dt.datetime(2026, 6, 1), **line)])
+
+
+def test_only_late_records_restate(spark):
+    src = _one_late(spark)
     days = [dt.date(2026, 4, 30), dt.date(2026, 5, 31), dt.date(2026, 6, 30)]
     rows = restatements.rank_restatements(src.commitments, src.order_lines, _customers(src), days).collect()
     assert {(r.as_of, r.commitment_id, r.rank_then, r.qty_then, r.qty_now) for r in rows} == {(d, "k2", "ZERO SALES", 0, 60) for d in days[:2]}
 
 
+def test_adds_up_sales_only_where_a_record_came_late(spark, monkeypatch):
+    src, asked, totals = _one_late(spark), [], restatements.totals_to_date
+    monkeypatch.setattr(restatements, "totals_to_date", lambda facts, days, measures: (asked.append(days), totals(facts, days, measures))[1])
+    restatements.rank_restatements(src.commitments, src.order_lines, _customers(src), [dt.date(2026, 4, 30), dt.date(2026, 6, 30)])
+    assert {(r.material, r.as_of) for r in asked[0].collect()} == {("M2", dt.date(2026, 4, 30))}
+
+
 def test_days_of_two_years_are_refused(spark):
     src = sources(spark)
     with pytest.raises(ValueError):
